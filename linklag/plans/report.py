@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklag.operators import links as L
+from linklag.operators import summaries as S
 from linklag.operators.outdatedness import LITERAL, Options, Outdatedness, analyse
 from linklag.session import new_work_dir
 from linklag.sources.store import TableStore, new_version
@@ -147,3 +148,31 @@ def most_outdated_pages(spark: SparkSession, root: str, n: int = 100) -> DataFra
         F.col("source_page_title").alias("page_title"),
         "days_outdated",
     )
+
+
+def outdatedness_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return S.outdatedness_histogram(spark, analyse(Tables(spark, root)))
+
+
+def approx_outdatedness_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_outdatedness_quantiles(analyse(Tables(spark, root)))
+
+
+def category_outdatedness_summary(spark: SparkSession, root: str) -> DataFrame:
+    return S.category_outdatedness_summary(analyse(Tables(spark, root)))
+
+
+def category_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return S.category_freshness(analyse(Tables(spark, root)))
+
+
+def target_lag_counts(spark: SparkSession, root: str) -> DataFrame:
+    return S.target_lag_counts(analyse(Tables(spark, root)))
+
+
+def category_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return S.category_overlap(analyse(Tables(spark, root)))
+
+
+def category_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return S.category_growth_monthly(analyse(Tables(spark, root)))

@@ -8,6 +8,7 @@ storage, so written tables and checkpoints survive the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -46,7 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses the SparkContext checkpoint directory when one is set, otherwise the
     ``spark.checkpoint.dir`` setting, and registers it with the context so
-    ``DataFrame.checkpoint`` works. Raises when neither is configured.
+    ``DataFrame.checkpoint`` works. A session in local mode without either
+    gets a fresh folder of its own machine, which is all such a session
+    has; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,9 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir for the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared checkpoint folder: set spark.checkpoint.dir for the cluster"
+            )
+        configured = tempfile.mkdtemp(prefix="linklag-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
