@@ -50,10 +50,21 @@ def publish_report(
 ) -> dict[str, str]:
     """Write the five report tables (and ``extra`` ones) and make them current together.
 
-    ``page_metadata`` is written first and read back for the three tables
-    that depend on it, so the membership join runs once. Nothing becomes
-    current until every table is written; the manifest written last switches
-    them all at once.
+    Nothing becomes current until every table is written; the manifest
+    written last switches them all at once.
+    """
+    version = version or new_version()
+    paths = write_report(store, tables, options, version)
+    for name, df in (extra or {}).items():
+        paths[name] = store.write(name, df, version)
+    return store.publish(paths, version)
+
+
+def write_report(store: TableStore, tables, options: Options = Options(), version: str | None = None) -> dict[str, str]:
+    """Write new versions of the five report tables without publishing them.
+
+    Each table is read back from its written files for the steps after it,
+    so the membership join and the per-page gaps are computed once.
     """
     version = version or new_version()
     spark = store.spark
@@ -64,9 +75,7 @@ def publish_report(
         paths[name] = store.write(name, frame, version)
         stored[name] = spark.read.parquet(paths[name])
     paths["page_links"] = store.write("page_links", L.page_links(tables.pagelinks), version)
-    for name, df in (extra or {}).items():
-        paths[name] = store.write(name, df, version)
-    return store.publish(paths, version)
+    return paths
 
 
 def register_views(spark: SparkSession, store: TableStore, tables=None) -> list[str]:
