@@ -85,13 +85,14 @@ def row_number_by_key(
     """
     key = list(key)
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    total = counts.agg(F.sum("_key_rows")).first()[0] or 0
+    # One job: the total decides the threshold, the largest key whether any is hot.
+    stats = counts.agg(F.sum("_key_rows").alias("total"), F.max("_key_rows").alias("largest")).first()
+    total, largest = stats["total"] or 0, stats["largest"] or 0
     threshold = max(hot_rows or DEFAULT_HOT_ROWS, -(-total // MAX_HOT_KEYS))
-    hot = counts.where(F.col("_key_rows") > threshold)
-    hot_count = hot.count()
     window = Window.partitionBy(*key).orderBy(*[_sort_key(c) for c in order_by])
-    if hot_count == 0:
+    if largest <= threshold:
         return df.withColumn(name, F.row_number().over(window).cast("long"))
+    hot = counts.where(F.col("_key_rows") > threshold)
 
     hot_keys = F.broadcast(hot.select(*key))
     cold = df.join(hot_keys, key, "left_anti").withColumn(
