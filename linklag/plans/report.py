@@ -131,7 +131,7 @@ def category_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_report_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The report as the original SQL computes it: yyyymmdd subtraction, tied rows kept."""
+    """The literal report: dates subtracted as yyyymmdd numbers, tied rows kept."""
     return analyse(Tables(spark, root), LITERAL).category_report
 
 
