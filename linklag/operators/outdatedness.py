@@ -149,8 +149,14 @@ class Outdatedness:
 
     @cached_property
     def member_links(self) -> DataFrame:
-        """Distinct links whose source is a dated member page, with the source's title and date."""
-        links = self.pagelinks.select("pl_from", *self._link_keys()).distinct()
+        """Links whose source is a dated member page, with the source's title and date.
+
+        Repeated link rows are not removed here: the largest gap is the same
+        with or without them, and removing them up front would shuffle the
+        whole link table once more. Steps that count rows remove copies after
+        the joins, where far fewer rows are left.
+        """
+        links = self.pagelinks.select("pl_from", *self._link_keys())
         sources = self.dated_members.select(
             F.col("page_id").alias("source_page_id"),
             F.col("page_title").alias("source_page_title"),
@@ -186,7 +192,7 @@ class Outdatedness:
             days_between("target_last_modified", "source_last_modified", self.options.day_arithmetic).alias(
                 "days_outdated"
             ),
-        )
+        ).dropDuplicates(["source_page_id", "target_page_id"])
 
     @cached_property
     def newest_per_title(self) -> DataFrame:
@@ -221,8 +227,10 @@ class Outdatedness:
         )
         group = ["source_page_id", "source_page_title", "source_last_modified"]
         if self.options.keep_ties:
-            # Targets tied at the newest date may sit behind several titles.
-            per_date = joined.groupBy(*group, "newest").agg(F.sum("at_newest").alias("copies"))
+            # Targets tied at the newest date may sit behind several titles;
+            # each linked title counts once however often the link repeats.
+            per_title = joined.dropDuplicates(["source_page_id", *self._link_keys()])
+            per_date = per_title.groupBy(*group, "newest").agg(F.sum("at_newest").alias("copies"))
             best = per_date.groupBy(*group).agg(F.max(F.struct("newest", "copies")).alias("b"))
             best = best.select(*group, F.col("b.newest").alias("newest"), F.col("b.copies").alias("copies"))
         else:
