@@ -22,6 +22,8 @@ DEFAULT_HOT_ROWS = 1_000_000
 # At most this many keys are treated as hot; the threshold rises with the data
 # so that the table of hot keys stays small enough to broadcast.
 MAX_HOT_KEYS = 5_000
+# Share of rows sampled to find hot keys.
+SAMPLE_FRACTION = 0.01
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -68,51 +70,62 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column | str], name: str
     )
 
 
+def hot_keys(
+    source: DataFrame,
+    key: Sequence[str],
+    hot_rows: int | None = None,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = 17,
+) -> list[tuple]:
+    """Keys of ``source`` estimated from a sample to hold more than the hot threshold of rows.
+
+    The threshold is ``hot_rows`` or, for very large inputs, the estimated
+    row count over ``MAX_HOT_KEYS``; at most ``MAX_HOT_KEYS`` keys are
+    returned, the largest first. The estimate only chooses how rows are
+    numbered, never the numbers themselves.
+    """
+    key = list(key)
+    sample = source.select(*key).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS + 1).collect()
+    sampled_rows = sum(r["_n"] for r in top)
+    estimated_total = sampled_rows / fraction if top else 0
+    threshold = max(hot_rows or DEFAULT_HOT_ROWS, estimated_total / MAX_HOT_KEYS)
+    return [tuple(r[k] for k in key) for r in top[:MAX_HOT_KEYS] if r["_n"] / fraction > threshold]
+
+
 def row_number_by_key(
     df: DataFrame,
     key: Sequence[str],
     order_by: Sequence[Column | str],
     name: str,
     hot_rows: int | None = None,
+    sample_from: DataFrame | None = None,
+    fraction: float = SAMPLE_FRACTION,
 ) -> DataFrame:
     """``row_number() OVER (PARTITION BY key ORDER BY order_by)`` that tolerates hot keys.
 
-    Keys with at most ``hot_rows`` rows are numbered with an ordinary window,
-    whose per-key groups are then bounded. The rows of hotter keys are sorted
+    Hot keys are found by :func:`hot_keys` on ``sample_from`` (default
+    ``df``; a cheaper source with the same key, such as the table before
+    de-duplication, saves a pass). Other keys are numbered with an ordinary
+    window, whose groups are then bounded. The rows of hot keys are sorted
     globally by key and order and numbered with :func:`global_row_number`;
-    the start of each hot key comes from the cumulative counts of the hot
-    keys before it, a table of at most ``MAX_HOT_KEYS`` rows.
+    each hot key's first global number, a table of at most ``MAX_HOT_KEYS``
+    rows, turns global numbers into numbers within the key.
     """
     key = list(key)
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    # One job: the total decides the threshold, the largest key whether any is hot.
-    stats = counts.agg(F.sum("_key_rows").alias("total"), F.max("_key_rows").alias("largest")).first()
-    total, largest = stats["total"] or 0, stats["largest"] or 0
-    threshold = max(hot_rows or DEFAULT_HOT_ROWS, -(-total // MAX_HOT_KEYS))
     window = Window.partitionBy(*key).orderBy(*[_sort_key(c) for c in order_by])
-    if largest <= threshold:
+    hot = hot_keys(df if sample_from is None else sample_from, key, hot_rows, fraction)
+    if not hot:
         return df.withColumn(name, F.row_number().over(window).cast("long"))
-    hot = counts.where(F.col("_key_rows") > threshold)
-
-    hot_keys = F.broadcast(hot.select(*key))
-    cold = df.join(hot_keys, key, "left_anti").withColumn(
-        name, F.row_number().over(window).cast("long")
-    )
-    # Start of each hot key in the global order: the rows of all hot keys before it.
-    starts = hot.withColumn(
-        "_key_start",
-        F.coalesce(
-            F.sum("_key_rows").over(
-                Window.orderBy(*[F.col(k) for k in key]).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(*key, "_key_start")
-    hot_rows_df = df.join(hot_keys, key, "left_semi")
-    numbered = global_row_number(hot_rows_df, [*key, *order_by], "_global")
+    schema = df.select(*key).schema
+    hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, schema))
+    cold = df.join(hot_df, key, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
+    numbered = global_row_number(df.join(hot_df, key, "left_semi"), [*key, *order_by], "_global")
+    starts = numbered.groupBy(*key).agg(F.min("_global").alias("_key_start"))
     hot_numbered = (
         numbered.join(F.broadcast(starts), key)
-        .withColumn(name, (F.col("_global") - F.col("_key_start")).cast("long"))
+        .withColumn(name, (F.col("_global") - F.col("_key_start") + 1).cast("long"))
         .drop("_global", "_key_start")
     )
     return cold.unionByName(hot_numbered)
