@@ -7,7 +7,6 @@ import datetime as dt
 from linklag import schemas
 from linklag.functions.text import mysql_literal
 from linklag.sources import dumps as DS
-from linklag.sources.tables import Tables
 from tests.golden import golden_tables
 
 WIKI = "plainwiki"
