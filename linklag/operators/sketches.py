@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linklag.session import checkpoint_root
+
 TARGET = ["pl_namespace", "pl_title"]
 
 _SUMMARY = T.StructType(
@@ -78,6 +80,7 @@ def heavy_hitters(pagelinks: DataFrame, share: float = 0.01, counters: int | Non
 
     Output: ``pl_namespace, pl_title, approx_links``.
     """
+    checkpoint_root(pagelinks.sparkSession)
     counters = counters or max(int(2 / share), 1)
     links = pagelinks.select("pl_from", *TARGET).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     summaries = links.select(*TARGET).mapInPandas(misra_gries(counters), _SUMMARY)
@@ -90,5 +93,9 @@ def heavy_hitters(pagelinks: DataFrame, share: float = 0.01, counters: int | Non
         .groupBy(*TARGET)
         .agg(F.count(F.lit(1)).alias("approx_links"))
     )
-    result = exact.where(F.col("approx_links") >= F.lit(share * total))
+    # At most 1/share targets can each hold ``share`` of the links, so the
+    # result is tiny; it is checkpointed once and the cached inputs released.
+    result = exact.where(F.col("approx_links") >= F.lit(share * total)).checkpoint(eager=True)
+    links.unpersist()
+    summaries.unpersist()
     return result
