@@ -119,3 +119,17 @@ def test_dates_parse_only_real_days(spark):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r.d for r in df.select(parse_touched("t").alias("d")).collect()]
     assert got == [None, dt.date(2020, 2, 29), None, None, None, None, None]
+
+
+def test_salted_title_joins_give_the_same_report(spark, odd):
+    from linklag.sources.tables import Tables
+    from tests.compare import normalise
+
+    tables = Tables(spark, odd)
+    plain = analyse(tables)
+    salted = analyse(tables, Options(hot_links=200))
+    assert salted.hot_titles
+    for name in ("link_outdatedness", "page_outdatedness", "category_report"):
+        assert normalise(getattr(salted, name).collect()) == normalise(getattr(plain, name).collect())
+    literal = analyse(tables, Options(day_arithmetic="yyyymmdd", keep_ties=True, hot_links=200))
+    assert normalise(literal.category_report.collect()) == normalise(analyse(tables, LITERAL).category_report.collect())
