@@ -21,6 +21,10 @@ COUNTER_BITS = 20
 SLICES = 256
 # Shingles that one group of documents holds, about.
 GROUP_SHINGLES = 1 << 16
+# A document must share this many of its rarest shingles with a group, and one more for every so many shingles.
+SHARED, SHARED_PER = 1, 64
+# Bits of the filter that keeps documents without candidates out of the last shuffle (1 MB).
+FILTER_BITS = 23
 
 
 def shingle_weights(documents: DataFrame, width: int) -> np.ndarray:
@@ -59,7 +63,7 @@ def _signatures(width: int, percent: int, levels):
     """Size, fingerprint, group of similar documents and rarest shingles of every document.
 
     Of two sets that reach the threshold, each misses so few shingles of the
-    other that their rarest ``size - ceil(threshold * size) + 1`` have one in common.
+    other that their rarest ``size - ceil(threshold * size) + k`` have ``k`` in common.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +83,7 @@ def _signatures(width: int, percent: int, levels):
                 lowest = [mix(shingles ^ np.uint64(k)).min(keepdims=True) for k in (1, 2)]
                 alike.append(mix(lowest[0] * np.uint64(3) + lowest[1]).view(np.int64)[0])
                 ranked = level[shingles >> np.uint64(64 - COUNTER_BITS)] | (shingles >> np.uint64(8))
-                take = n - -(-percent * n // 100) + 1
+                take = n - -(-percent * n // 100) + SHARED + n // SHARED_PER
                 rare.append(shingles[np.argpartition(ranked, take - 1)[:take]].view(np.int64))
             offsets = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))
@@ -91,22 +95,27 @@ def _signatures(width: int, percent: int, levels):
     return run
 
 
-def _sets(width: int):
+def _wanted(visits: DataFrame):
+    """Pass on the documents whose place in a bitmap of ``visits`` is set: all of these and few others."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {1 << FILTER_BITS}) & 63))")
+    words = visits.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    shared = visits.sparkSession.sparkContext.broadcast(bitmap)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sets, held = [], [], 0
-            for i, shingles in shingle_sets(batch.column("text"), width):
-                ids.append(batch.column("doc_id")[i].as_py())
-                sets.append(shingles.tobytes())
-                held += len(sets[-1])
-                if held > 1 << 24 or i == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-                    ids, sets, held = [], [], 0
+            at = batch.column("place").to_numpy()
+            found = (shared.value[at >> 6] >> (at & 63)) & 1
+            yield batch.filter(pa.array(found == 1)).select(["doc_id", "text"])
 
-    return run
+    return lambda documents: documents.select("doc_id", "text", place.alias("place")).mapInArrow(
+        run, "doc_id bigint, text string"
+    )
 
 
-def _open_groups(percent: int):
+def _open_groups(width: int, percent: int):
     """Compare the members of each group with each other and with the queries sent to it.
 
     The group's union of shingles bounds what a query can share with any
@@ -118,7 +127,7 @@ def _open_groups(percent: int):
         for group in sorted_groups(batches, "grp"):
             ids = group.column("doc_id").to_numpy()
             asks = group.column("asks").to_numpy(zero_copy_only=False)
-            sets = [np.frombuffer(s.as_py(), np.uint64) for s in group.column("shingles")]
+            sets = [shingles for part in group.column("text").chunks for _, shingles in shingle_sets(part, width)]
             members = np.flatnonzero(~asks)
             sizes = np.array([len(sets[m]) for m in members])
             tokens = np.concatenate([sets[m] for m in members])
@@ -165,10 +174,11 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     1. Documents with equal sets become one.
     2. Similar documents (by two minimum hashes) form groups of bounded size.
     3. The token-group matrix holds, for each group, the union of its members'
-       rarest shingles. A document is a query to every other group whose union
-       has one of its own rarest shingles and whose sizes fit.
+       rarest shingles. A document is a query to a group if the union has
+       enough of its own rarest shingles and the sizes fit; all others cannot
+       reach the threshold.
     4. Each group asked is opened if the query shares enough with the union
-       of its whole sets.
+       of the members' whole sets.
     """
     session = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -191,26 +201,29 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     )
 
     entries = unlike.select("doc_id", "n", "grp", F.explode("rare").alias("token"))
-    of_token = Window.partitionBy("token")
-    entries = entries.withColumns({"lo": F.min("grp").over(of_token), "hi": F.max("grp").over(of_token)})
-    entries = stored(entries.where("lo != hi").drop("lo", "hi"), "matrix")
-    matrix = entries.groupBy("token", F.col("grp").alias("asked")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    entries = entries.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("token")))
+    entries = stored(entries.where("holders > 1").drop("holders"), "matrix")
+    matrix = entries.groupBy("token", F.col("grp").alias("asked")).agg(
+        F.count(F.lit(1)).alias("holders"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
     fits = (F.col("n") * percent <= F.col("most") * 100) & (F.col("least") * percent <= F.col("n") * 100)
-    queries = entries.join(matrix, "token").where((F.col("grp") < F.col("asked")) & fits)
-    queries = stored(queries.select("doc_id", F.col("asked").alias("grp"), F.lit(True).alias("asks")).distinct(), "queries")
+    # A group is a query's own if it has another member with the shingle; of two other groups one asks.
+    asks = (F.col("grp") < F.col("asked")) | ((F.col("grp") == F.col("asked")) & (F.col("holders") > 1))
+    queries = entries.join(matrix, "token").where(asks & fits).groupBy("doc_id", "grp", "asked")
+    queries = queries.agg(F.count(F.lit(1)).alias("shared"), F.least(F.min("n"), F.min("least")).alias("least"))
+    queries = stored(queries.where(F.col("shared") >= SHARED + F.floor(F.col("least") / SHARED_PER)), "queries")
 
-    crowded = unlike.groupBy("grp").count().where("count > 1").select("grp")
-    opened = crowded.unionByName(queries.select("grp")).distinct()
+    opened = queries.select(F.col("asked").alias("grp")).distinct()
     members = unlike.select("doc_id", "grp", F.lit(False).alias("asks")).join(opened, "grp", "left_semi")
-    visits = stored(members.unionByName(queries), "visits")
-    sets = documents.join(visits.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _sets(width), "doc_id bigint, shingles binary"
-    )
+    others = queries.where("grp != asked").select("doc_id", F.col("asked").alias("grp"), F.lit(True).alias("asks"))
+    visits = stored(members.unionByName(others), "visits")
+    # The representatives' texts; a repeated doc_id may stand for several.
+    texts = _wanted(visits)(documents)
     links = (
-        visits.join(sets, "doc_id")
+        visits.join(texts, "doc_id")
         .repartition("grp")
         .sortWithinPartitions("grp")
-        .mapInArrow(_open_groups(percent), "a bigint, b bigint")
+        .mapInArrow(_open_groups(width, percent), "a bigint, b bigint")
     )
     # A repeated doc_id joins the classes of all its texts.
     same = signed.where("n > 0").join(firsts, ["print", "check"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
