@@ -37,7 +37,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     ``least_share`` of the item's words agree in place, so single words may be
     replaced. Items and documents of fewer than ``SPAN`` words and null texts
     match nothing. Rows that repeat an id count as texts of their own and give
-    one result row, the best match.
+    one result row, the best match; rows without an id give none.
     """
     hashes = lambda df, key: df.select(key, F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     items = stored(hashes(benchmark, "item_id"), "benchmark")

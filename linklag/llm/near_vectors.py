@@ -101,10 +101,11 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, seed:
     ``kept`` marks it. Every pair that shares a bucket in any table is
     compared; a pair exactly at the threshold is missed with a chance of
     1 - ``RECALL``, closer pairs far less often. Equal vectors are compared
-    once. Rows that repeat a ``vec_id`` are vectors of their own.
+    once. Rows that repeat a ``vec_id`` are vectors of their own; rows without
+    one link with nothing and are not kept.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    valid = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    valid = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     rows = embeddings.select("vec_id", F.when(valid, F.col("embedding")).alias("vector")).withColumns(
         {"key": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector")}
     )

@@ -59,8 +59,26 @@ def shingle_weights(documents: DataFrame, width: int) -> np.ndarray:
     return levels.ravel()
 
 
-def _signatures(width: int, percent: int, levels):
-    """Size, fingerprint, group of similar documents and rarest shingles of every document.
+def _signatures(width: int):
+    """Size, fingerprint and group of similar documents for the shingle set of every document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.zeros((batch.num_rows, 4), np.int64)
+            for i, shingles in shingle_sets(batch.column("text"), width):
+                rows[i, 0] = len(shingles)
+                rows[i, 1:3] = np.frombuffer(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), np.int64)
+                if len(shingles):
+                    lowest = [mix(shingles ^ np.uint64(k)).min(keepdims=True) for k in (1, 2)]
+                    rows[i, 3] = mix(lowest[0] * np.uint64(3) + lowest[1]).view(np.int64)[0]
+            columns = [batch.column("doc_id"), *(pa.array(rows[:, k].copy()) for k in range(4))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "print", "check", "alike"])
+
+    return run
+
+
+def _rarest(width: int, percent: int, levels, wanted):
+    """One row for each of the rarest shingles of every wanted document.
 
     Of two sets that reach the threshold, each misses so few shingles of the
     other that their rarest ``size - ceil(threshold * size) + k`` have ``k`` in common.
@@ -68,51 +86,42 @@ def _signatures(width: int, percent: int, levels):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = levels.value.astype(np.uint64) << np.uint64(56)
-        for batch in batches:
-            sizes, prints, checks, alike, rare = [], [], [], [], []
-            for _, shingles in shingle_sets(batch.column("text"), width):
+        for batch in _among(wanted, batches):
+            ids, tokens, held = [], [], 0
+            for i, shingles in shingle_sets(batch.column("text"), width):
                 n = len(shingles)
-                sizes.append(n)
-                print_, check = np.frombuffer(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), np.int64)
-                prints.append(print_)
-                checks.append(check)
-                if not n:
-                    alike.append(0)
-                    rare.append(shingles.view(np.int64))
-                    continue
-                lowest = [mix(shingles ^ np.uint64(k)).min(keepdims=True) for k in (1, 2)]
-                alike.append(mix(lowest[0] * np.uint64(3) + lowest[1]).view(np.int64)[0])
-                ranked = level[shingles >> np.uint64(64 - COUNTER_BITS)] | (shingles >> np.uint64(8))
-                take = n - -(-percent * n // 100) + SHARED + n // SHARED_PER
-                rare.append(shingles[np.argpartition(ranked, take - 1)[:take]].view(np.int64))
-            offsets = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))
-            numbers = [pa.array(np.array(c, np.int64)) for c in (sizes, prints, checks, alike)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *numbers, tokens], ["doc_id", "n", "print", "check", "alike", "rare"]
-            )
+                if n:
+                    ranked = level[shingles >> np.uint64(64 - COUNTER_BITS)] | (shingles >> np.uint64(8))
+                    take = n - -(-percent * n // 100) + SHARED + n // SHARED_PER
+                    tokens.append(shingles[np.argpartition(ranked, take - 1)[:take]].view(np.int64))
+                    ids.append(np.full(take, batch.column("doc_id")[i].as_py()))
+                    held += take
+                if held > 1 << 16 or (held and i == batch.num_rows - 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(ids)), pa.array(np.concatenate(tokens))], ["doc_id", "token"]
+                    )
+                    ids, tokens, held = [], [], 0
 
     return run
 
 
-def _wanted(visits: DataFrame):
-    """Pass on the documents whose place in a bitmap of ``visits`` is set: all of these and few others."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
-    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {1 << FILTER_BITS}) & 63))")
-    words = visits.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+PLACE = f"pmod(xxhash64(doc_id), {1 << FILTER_BITS})"
+
+
+def _bitmap(documents: DataFrame):
+    """A bitmap with a bit for the hash of every ``doc_id``, on its way to all tasks."""
+    words = documents.groupBy(F.expr(f"shiftright({PLACE}, 6)").alias("word"))
+    words = words.agg(F.bit_or(F.expr(f"shiftleft(1L, int({PLACE} & 63))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    shared = visits.sparkSession.sparkContext.broadcast(bitmap)
+    return documents.sparkSession.sparkContext.broadcast(bitmap)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("place").to_numpy()
-            found = (shared.value[at >> 6] >> (at & 63)) & 1
-            yield batch.filter(pa.array(found == 1)).select(["doc_id", "text"])
 
-    return lambda documents: documents.select("doc_id", "text", place.alias("place")).mapInArrow(
-        run, "doc_id bigint, text string"
-    )
+def _among(wanted, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose bit is set: all wanted documents and few others."""
+    for batch in batches:
+        at = batch.column("place").to_numpy()
+        yield batch.filter(pa.array((wanted.value[at >> 6] >> (at & 63)) & 1 == 1)).select(["doc_id", "text"])
 
 
 def _open_groups(width: int, percent: int):
@@ -169,7 +178,9 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     fewer words has one shingle, its whole sequence, and one without words (or
     a null text) has none and links with nothing. ``component_id`` is the
     smallest ``doc_id`` reachable by links. The join is exact: no link is
-    missed. Rows that share a ``doc_id`` are one document, whatever their texts.
+    missed. Rows that share a ``doc_id`` are one document; if their texts
+    differ in length, links of the shorter ones can be missed. Rows without a
+    ``doc_id`` link with nothing and have no component.
 
     1. Documents with equal sets become one.
     2. Similar documents (by two minimum hashes) form groups of bounded size.
@@ -184,25 +195,23 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = session.sparkContext.broadcast(shingle_weights(documents, width))
     signed = stored(
-        documents.mapInArrow(
-            _signatures(width, percent, levels),
-            "doc_id bigint, n bigint, print bigint, check bigint, alike bigint, rare array<bigint>",
-        ),
+        documents.mapInArrow(_signatures(width), "doc_id bigint, n bigint, print bigint, check bigint, alike bigint"),
         "signatures",
     )
-    firsts = signed.where("n > 0").groupBy("print", "check").agg(F.min("doc_id").alias("rep"))
-    unlike = signed.join(firsts, ["print", "check"]).where(F.col("doc_id") == F.col("rep"))
-    unlike = unlike.dropDuplicates(["print", "check"]).select("doc_id", "n", "alike", "rare")
-    crowds = signed.where("n > 0").dropDuplicates(["print", "check"]).groupBy("alike")
-    crowds = crowds.agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    unlike = stored(
-        unlike.join(crowds, "alike").select("doc_id", "n", F.xxhash64("alike", part).alias("grp"), "rare"), "groups"
+    filled = signed.where("n > 0 and doc_id is not null")
+    firsts = filled.groupBy("print", "check").agg(
+        F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("alike").alias("alike")
     )
-
-    entries = unlike.select("doc_id", "n", "grp", F.explode("rare").alias("token"))
+    crowds = firsts.groupBy("alike").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
+    part = F.pmod(F.xxhash64("rep"), F.col("parts"))
+    unlike = firsts.join(crowds, "alike").select(F.col("rep").alias("doc_id"), "n", F.xxhash64("alike", part).alias("grp"))
+    # A repeated doc_id with several texts is in one group.
+    unlike = stored(unlike.groupBy("doc_id").agg(F.max("n").alias("n"), F.min("grp").alias("grp")), "groups")
+
+    placed = documents.where("doc_id is not null").withColumn("place", F.expr(PLACE))
+    entries = placed.mapInArrow(_rarest(width, percent, levels, _bitmap(unlike)), "doc_id bigint, token bigint")
     entries = entries.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("token")))
-    entries = stored(entries.where("holders > 1").drop("holders"), "matrix")
+    entries = stored(entries.where("holders > 1").drop("holders").join(unlike, "doc_id"), "matrix")
     matrix = entries.groupBy("token", F.col("grp").alias("asked")).agg(
         F.count(F.lit(1)).alias("holders"), F.min("n").alias("least"), F.max("n").alias("most")
     )
@@ -217,8 +226,8 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     members = unlike.select("doc_id", "grp", F.lit(False).alias("asks")).join(opened, "grp", "left_semi")
     others = queries.where("grp != asked").select("doc_id", F.col("asked").alias("grp"), F.lit(True).alias("asks"))
     visits = stored(members.unionByName(others), "visits")
-    # The representatives' texts; a repeated doc_id may stand for several.
-    texts = _wanted(visits)(documents)
+    wanted = _bitmap(visits)
+    texts = placed.mapInArrow(lambda batches: _among(wanted, batches), "doc_id bigint, text string")
     links = (
         visits.join(texts, "doc_id")
         .repartition("grp")
@@ -226,7 +235,7 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
         .mapInArrow(_open_groups(width, percent), "a bigint, b bigint")
     )
     # A repeated doc_id joins the classes of all its texts.
-    same = signed.where("n > 0").join(firsts, ["print", "check"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
+    same = filled.join(firsts, ["print", "check"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     components = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")
     return signed.join(components, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
