@@ -81,18 +81,8 @@ def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words taken from every document when sources are mixed in the weights 1, 2 and 3.
-
-    Documents labelled as good are drawn four times as readily as bad ones.
-    """
-    return mix_labelled(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"))
-
-
-def mix_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Mix the sources with quality weights of 2, 1 and 0.5 for good, unlabelled and bad documents."""
-    quality = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("_quality"))
-    weight = F.when(F.col("_quality") > 0, 2.0).when(F.col("_quality") == 0, 0.5).otherwise(1.0)
-    return mix_sources(documents.join(quality, "doc_id", "left"), quality=weight)
+    """Words taken from every document when sources are mixed in the weights 1, 2 and 3."""
+    return mix_sources(corpus_table(spark, root, "documents"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

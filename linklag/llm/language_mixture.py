@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linklag.llm.shingles import RUN_BYTES
 
@@ -27,7 +28,7 @@ _SEEN[128:] = np.arange(128, 256)
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Bucketed n-grams of runs of whole texts: ``first row, end row, buckets, offsets``."""
-    texts = batch.column("text").cast(pa.large_string())
+    texts = batch.column("_padded").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)
     row = 0
@@ -46,7 +47,7 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndar
 
 def _padded(documents: DataFrame):
     """Texts between spaces, so that the shortest has an n-gram and none reaches into the next text."""
-    return F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" " * GRAM)).alias("text")
+    return F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" " * GRAM)).alias("_padded")
 
 
 class LanguageModel:
@@ -144,8 +145,8 @@ class LanguageModel:
         return best
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, languages`` for every row, from its whole text alone.
+def identify_languages(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` with ``lang_pred, score, languages`` for every row, from its whole text alone.
 
     ``languages`` maps the languages the text is made of to their proportions,
     ``lang_pred`` is the largest (ties: first by name) and ``score`` its
@@ -159,7 +160,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         model = LanguageModel(*shared.value)
         kind = pa.map_(pa.string(), pa.float64())
         for batch in batches:
-            known = batch.column("known").to_numpy(zero_copy_only=False)
+            known = batch.column("_known").to_numpy(zero_copy_only=False)
             best, score, mixes = [UNDETERMINED] * len(known), np.zeros(len(known)), [[]] * len(known)
             if model.languages and len(known):
                 for first, end, code, run in _runs(batch):
@@ -169,11 +170,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                         best[first + i] = model.languages[share.argmax()]
                         score[first + i] = min(1.0, share.max())
                         mixes[first + i] = [(model.languages[k], float(share[k])) for k in np.flatnonzero(share)]
-            columns = [batch.column("doc_id"), pa.array(best), pa.array(score), pa.array(mixes, kind)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "languages"])
-
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("known")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", known, _padded(documents)).mapInArrow(
-        infer, f"doc_id {kind}, lang_pred string, score double, languages map<string, double>"
-    )
+            found = [pa.array(best), pa.array(score), pa.array(mixes, kind)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *found], [*keep, "lang_pred", "score", "languages"])
+
+    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_known")
+    schema = T.StructType([documents.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    schema = schema.add("languages", T.MapType(T.StringType(), T.DoubleType()))
+    return documents.select(known, _padded(documents), *keep).mapInArrow(infer, schema)

@@ -45,6 +45,44 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_epochs: int)
     )
 
 
+def text_quality(text: Column) -> Column:
+    """Share of letters and white space in a text, from 0.1 to 1: symbol soup counts a tenth of prose."""
+    clean = F.try_divide(F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")), F.length(text))
+    return F.greatest(F.coalesce(clean, F.lit(0.0)), F.lit(0.1))
+
+
+def _drawing(documents: DataFrame, quality: Column | None, seed: int) -> DataFrame:
+    """``documents`` with ``_source``, a name for the source that is never null, and ``_key``, the drawn key."""
+    # u lies strictly between 0 and 1.
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    source = F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "source"))
+    quality = text_quality(F.col("text")) if quality is None else quality
+    return documents.withColumns({"_source": source, "_key": -F.log(uniform) / quality})
+
+
+def _plan(drawn: DataFrame, weights: tuple[int, ...], most_epochs: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes and keys, and for each source its target, whole passes and the last key taken."""
+    sizes = stored(
+        drawn.select(
+            "doc_id",
+            "source",
+            F.col("_source").alias("source_key"),
+            F.col("_key").alias("key"),
+            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        ),
+        "sizes",
+    )
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = stored(source_targets(sizes, weights, most_epochs).withColumn("epochs", epochs.cast("long")), "targets")
+    # 1 - exp(-key) grows with the key and fills (0, 1) evenly at quality 1.
+    place = (F.lit(1.0) - F.exp(-F.col("key"))) * F.ceil(F.col("docs") / ROWS_PER_BUCKET)
+    rows = sizes.join(targets, "source_key").withColumn("slice", F.floor(place).cast("long"))
+    rows = running_total(rows, "source_key", "slice", [F.col("key"), F.col("doc_id")], F.col("size"), "before")
+    rest = F.col("target") - F.col("epochs") * F.col("source_size")
+    cuts = rows.where(F.col("before") + F.col("size") / 2 <= rest).groupBy("source_key").agg(F.max("key").alias("last"))
+    return sizes, stored(targets.drop("docs").join(cuts, "source_key", "left"), "mix")
+
+
 def mix_sources(
     documents: DataFrame,
     quality: Column | None = None,
@@ -58,40 +96,36 @@ def mix_sources(
     space, tab to carriage return); null and empty texts have size 0. Each
     source first gives as many whole passes over its documents as fit its
     target. For the rest, every document draws an exponential key divided by
-    its ``quality`` weight (default 1; null or not positive counts as 1), and
+    its ``quality``, a positive number (default :func:`text_quality`), and
     documents are taken in key order until the next one would not bring the
     source nearer to its target. Documents are taken whole, so a source misses
-    its target by at most half of one document. Keys depend on ``doc_id`` and
-    ``seed`` only, so reruns agree; rows with the same id draw the same key.
+    its target by at most half of one document. Keys depend on ``doc_id``,
+    quality and ``seed`` only, so reruns agree; rows that repeat a document
+    are taken together.
     """
-    # u lies strictly between 0 and 1.
-    uniform = ((F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
-    sizes = stored(
-        documents.select(
-            "doc_id",
-            "source",
-            # A null source is a source of its own, apart from every text.
-            F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "source")).alias("source_key"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            (-F.log(uniform) / weight).alias("key"),
-        ),
-        "sizes",
-    )
-    targets = source_targets(sizes, weights, most_epochs)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rows = (
-        sizes.join(targets, "source_key")
-        .withColumn("epochs", epochs.cast("long"))
-        # 1 - exp(-key) grows with the key and fills (0, 1) evenly at weight 1.
-        .withColumn(
-            "slice",
-            F.floor((F.lit(1.0) - F.exp(-F.col("key"))) * F.ceil(F.col("docs") / ROWS_PER_BUCKET)).cast("long"),
-        )
-    )
-    rows = running_total(rows, "source_key", "slice", [F.col("key"), F.col("doc_id")], F.col("size"), "before")
-    rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    drawn = (F.col("before") + F.col("size") / 2 <= rest).cast("long")
-    return rows.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * (F.col("epochs") + drawn)).alias("taken")
+    sizes, plan = _plan(_drawing(documents, quality, seed), weights, most_epochs)
+    times = F.col("epochs") + F.coalesce((F.col("key") <= F.col("last")).cast("long"), F.lit(0))
+    return sizes.join(plan, "source_key").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken")
     )
+
+
+def take_mix(
+    documents: DataFrame,
+    quality: Column | None = None,
+    weights: tuple[int, ...] = (1, 2, 3),
+    most_epochs: int = 3,
+    seed: int = 17,
+) -> DataFrame:
+    """``documents``, each row as often as the mix of :func:`mix_sources` takes it.
+
+    Only the sources' last keys, one row each, are joined to the documents, so
+    texts need not be shuffled. Documents without words are left out.
+    """
+    drawn = _drawing(documents, quality, seed)
+    _, plan = _plan(drawn, weights, most_epochs)
+    plan = plan.select(F.col("source_key").alias("_source"), F.col("epochs").alias("_epochs"), F.col("last").alias("_last"))
+    times = F.col("_epochs") + F.coalesce((F.col("_key") <= F.col("_last")).cast("long"), F.lit(0))
+    rows = drawn.where(F.coalesce(F.col("text").rlike(WORD), F.lit(False))).join(plan, "_source")
+    copies = F.explode(F.when(times > 0, F.sequence(F.lit(1).cast("long"), times)))
+    return rows.withColumn("_copy", copies).select(*(documents[c] for c in documents.columns))

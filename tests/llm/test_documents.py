@@ -12,7 +12,7 @@ import pytest
 from linklag.llm.decontamination import find_leaks
 from linklag.llm.kd_shards import shard_by_metadata
 from linklag.llm.language_mixture import LanguageModel, identify_languages
-from linklag.llm.mixing import mix_sources
+from linklag.llm.mixing import mix_sources, take_mix
 from linklag.llm.ngram_join import join_near_duplicates
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, size string, component string"
@@ -92,6 +92,9 @@ def test_mix_reaches_targets_in_whole_documents(spark):
     rows += [(9000, None, None, "a"), (9001, "", None, "empty")]
     got = mix_sources(frame(spark, rows)).collect()
     assert sorted(got) == sorted(mix_sources(frame(spark, rows)).collect())
+    times = {r["doc_id"]: r["taken"] // r["size"] for r in got if r["taken"]}
+    copies = take_mix(frame(spark, rows)).groupBy("doc_id").count().collect()
+    assert {r["doc_id"]: r["count"] for r in copies} == times
     by_source, source = defaultdict(list), {r[0]: r[3] for r in rows}
     for r in got:
         by_source[source[r["doc_id"]]].append(r)
