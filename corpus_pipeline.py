@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklag.llm.decontamination import find_leaks
-from linklag.llm.jobs import mix_labelled
 from linklag.llm.kd_shards import shard_by_metadata
 from linklag.llm.language_mixture import UNDETERMINED, LanguageModel, identify_languages
+from linklag.llm.mixing import take_mix
 from linklag.llm.ngram_join import join_near_duplicates
 from linklag.llm.tables import corpus_table, stored
 
@@ -21,17 +21,17 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language; give those without a label the language found."""
-    found = stored(identify_languages(docs, LanguageModel.train(docs)).where(F.col("lang_pred") != UNDETERMINED), "languages")
-    found = found.groupBy("doc_id").agg(F.max("lang_pred").alias("_found"))
-    lang = F.coalesce("lang", "_found").alias("lang")
-    return docs.join(found, "doc_id").select(*(lang if c == "lang" else c for c in COLUMNS))
+    found = identify_languages(docs, LanguageModel.train(docs), keep=COLUMNS)
+    lang = F.coalesce("lang", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(*(lang if c == "lang" else c for c in COLUMNS))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of every group of near-duplicates, the one with the smallest id."""
     joined = join_near_duplicates(docs, width=5, percent=80)
-    kept = stored(joined.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    # The documents that go are fewer than those that stay, and so cheaper to look up.
+    copies = stored(joined.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,11 +42,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take every document as often as the mix of sources asks for."""
-    taken = mix_labelled(docs, corpus_table(spark, root, "labels"))
-    times = taken.where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    times = stored(times.groupBy("doc_id").agg(F.max("_times").alias("_times")), "times")
-    copies = F.explode(F.sequence(F.lit(1), F.col("_times")))
-    return docs.join(times, "doc_id").withColumn("_copy", copies).select(*COLUMNS)
+    return take_mix(docs).select(*COLUMNS)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
