@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CALENDAR = "calendar"
 YYYYMMDD = "yyyymmdd"
 
-_STAMP_DIGITS = r"^[0-9]{14}$"
+_STAMP_DIGITS = r"^[0-9]{14}\z"
 
 
 def parse_touched(col: Column | str) -> Column:

@@ -31,10 +31,8 @@ from pyspark.sql import functions as F
 
 from linklag.functions.dates import CALENDAR, days_between
 from linklag.operators import pages as P
-from linklag.operators.ranking import global_row_number, hot_keys
-
-# Ways the links into one hot title are split across tasks.
-SALTS = 64
+from linklag.operators.ranking import global_row_number
+from linklag.session import checkpoint_root
 
 REPORT_COLUMNS = [
     "category_id",
@@ -62,9 +60,6 @@ class Options:
     day_arithmetic: str = CALENDAR
     keep_ties: bool = False
     match_namespace: bool = False
-    # Titles estimated to draw more links than this are salted in the title
-    # joins; None uses the default of the balanced numbering.
-    hot_links: int | None = None
 
 
 LITERAL = Options(day_arithmetic="yyyymmdd", keep_ties=True)
@@ -176,35 +171,12 @@ class Outdatedness:
             cond = cond & (F.col("pl_namespace") == df["target_namespace"])
         return cond
 
-    @cached_property
-    def hot_titles(self) -> list[str]:
-        """Titles estimated from a sample of the links to draw more links than one task should join."""
-        keys = hot_keys(self.pagelinks.select("pl_title"), ["pl_title"], hot_rows=self.options.hot_links)
-        return [k[0] for k in keys]
-
     def _join_targets(self, targets: DataFrame) -> DataFrame:
-        """``member_links`` joined to ``targets`` (few rows per title) on the title, hot titles salted.
+        """``member_links`` joined to ``targets`` (few rows per title) on the title.
 
-        Links into a hot title are spread over ``SALTS`` salts by source id
-        and the title's target rows are repeated once per salt, so no task
-        joins all the links of one title. Other titles keep salt 0.
+        Adaptive execution splits the links of a title that is too large for one task.
         """
-        hot = self.hot_titles
-        if not hot:
-            return self.member_links.join(targets, self._target_keys(targets))
-        links = self.member_links.withColumn(
-            "_link_salt",
-            F.when(F.col("pl_title").isin(hot), F.pmod(F.xxhash64("source_page_id"), F.lit(SALTS)))
-            .otherwise(F.lit(0))
-            .cast("int"),
-        )
-        every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
-        salted = targets.withColumn(
-            "_target_salt",
-            F.explode(F.when(F.col("target_page_title").isin(hot), every_salt).otherwise(F.array(F.lit(0)))),
-        )
-        cond = self._target_keys(salted) & (F.col("_link_salt") == F.col("_target_salt"))
-        return links.join(salted, cond).drop("_link_salt", "_target_salt")
+        return self.member_links.join(targets, self._target_keys(targets))
 
     @cached_property
     def link_outdatedness(self) -> DataFrame:
@@ -258,6 +230,10 @@ class Outdatedness:
                 .agg(F.count(F.lit(1)).alias("copies"))
             )
         newest = self.newest_per_title
+        # Stored rows are shuffled by the join itself, which lets adaptive execution
+        # split a hot title; it cannot do so right above an aggregate.
+        checkpoint_root(newest.sparkSession)
+        newest = newest.checkpoint(eager=True)
         joined = self._join_targets(newest).where(
             F.col("newest") > F.col("source_last_modified")
         )

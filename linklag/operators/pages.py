@@ -59,30 +59,3 @@ def dated_pages(page: DataFrame) -> DataFrame:
         "page_namespace",
         parse_touched("page_touched").alias("page_last_modified"),
     )
-
-
-def page_metadata(
-    page: DataFrame, categorylinks: DataFrame, category: DataFrame, k: int | None = 10
-) -> DataFrame:
-    """One row per page and top category it belongs to, with its last-modified date.
-
-    Output: ``page_id, page_title, page_namespace, page_last_modified,
-    category_id, category_title``.
-    """
-    top = top_categories(category, k)
-    members = memberships(categorylinks, top, k).select("page_id", "category_id", "category_title")
-    return dated_pages(page).join(members, "page_id").select(
-        "page_id",
-        "page_title",
-        "page_namespace",
-        "page_last_modified",
-        "category_id",
-        "category_title",
-    )
-
-
-def member_pages(metadata: DataFrame) -> DataFrame:
-    """Each page of ``page_metadata`` once: ``page_id, page_title, page_namespace, page_last_modified``."""
-    return metadata.select("page_id", "page_title", "page_namespace", "page_last_modified").dropDuplicates(
-        ["page_id"]
-    )

@@ -4,8 +4,8 @@
 window without a key puts every row in one task. Both break down when one key
 holds a large share of the rows (one link target draws about a tenth of all
 links) or when the ordered set is large. The helpers here number rows with a
-range-partitioned sort instead: every task sorts its own slice, and a tiny
-table of per-slice row counts turns local positions into global ones.
+slices instead: every task numbers its own slice, and a small table of
+per-slice row counts turns local positions into global ones.
 """
 
 from __future__ import annotations
@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 
 from linklag.session import checkpoint_root
 
-# Keys with more rows than this go through the sorted path.
-DEFAULT_HOT_ROWS = 1_000_000
-# At most this many keys are treated as hot; the threshold rises with the data
-# so that the table of hot keys stays small enough to broadcast.
-MAX_HOT_KEYS = 5_000
-# Share of rows sampled to find hot keys.
-SAMPLE_FRACTION = 0.01
-
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -70,62 +62,27 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column | str], name: str
     )
 
 
-def hot_keys(
-    source: DataFrame,
-    key: Sequence[str],
-    hot_rows: int | None = None,
-    fraction: float = SAMPLE_FRACTION,
-    seed: int = 17,
-) -> list[tuple]:
-    """Keys of ``source`` estimated from a sample to hold more than the hot threshold of rows.
-
-    The threshold is ``hot_rows`` or, for very large inputs, the estimated
-    row count over ``MAX_HOT_KEYS``; at most ``MAX_HOT_KEYS`` keys are
-    returned, the largest first. The estimate only chooses how rows are
-    numbered, never the numbers themselves.
-    """
-    key = list(key)
-    sample = source.select(*key).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS + 1).collect()
-    sampled_rows = sum(r["_n"] for r in top)
-    estimated_total = sampled_rows / fraction if top else 0
-    threshold = max(hot_rows or DEFAULT_HOT_ROWS, estimated_total / MAX_HOT_KEYS)
-    return [tuple(r[k] for k in key) for r in top[:MAX_HOT_KEYS] if r["_n"] / fraction > threshold]
-
-
 def row_number_by_key(
-    df: DataFrame,
-    key: Sequence[str],
-    order_by: Sequence[Column | str],
-    name: str,
-    hot_rows: int | None = None,
-    sample_from: DataFrame | None = None,
-    fraction: float = SAMPLE_FRACTION,
+    df: DataFrame, key: str, by: str, order_by: Sequence[Column | str], name: str, width: int = 1 << 16
 ) -> DataFrame:
-    """``row_number() OVER (PARTITION BY key ORDER BY order_by)`` that tolerates hot keys.
+    """``row_number() OVER (PARTITION BY key ORDER BY by, order_by)`` without a task for a whole key.
 
-    Hot keys are found by :func:`hot_keys` on ``sample_from`` (default
-    ``df``; a cheaper source with the same key, such as the table before
-    de-duplication, saves a pass). Other keys are numbered with an ordinary
-    window, whose groups are then bounded. The rows of hot keys are sorted
-    globally by key and order and numbered with :func:`global_row_number`;
-    each hot key's first global number, a table of at most ``MAX_HOT_KEYS``
-    rows, turns global numbers into numbers within the key.
+    ``by`` is a whole number, such as an id. A key's rows are cut into slices
+    of ``width`` neighbouring values of ``by``, so a window never sees more
+    than that many values at once, however large the key is. The slices' row
+    counts, summed in order, turn numbers within a slice into numbers within
+    the key. Keys are not null.
     """
-    key = list(key)
-    window = Window.partitionBy(*key).orderBy(*[_sort_key(c) for c in order_by])
-    hot = hot_keys(df if sample_from is None else sample_from, key, hot_rows, fraction)
-    if not hot:
-        return df.withColumn(name, F.row_number().over(window).cast("long"))
-    schema = df.select(*key).schema
-    hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, schema))
-    cold = df.join(hot_df, key, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
-    numbered = global_row_number(df.join(hot_df, key, "left_semi"), [*key, *order_by], "_global")
-    starts = numbered.groupBy(*key).agg(F.min("_global").alias("_key_start"))
-    hot_numbered = (
-        numbered.join(F.broadcast(starts), key)
-        .withColumn(name, (F.col("_global") - F.col("_key_start") + 1).cast("long"))
-        .drop("_global", "_key_start")
+    df = df.withColumn("_slice", F.coalesce(F.floor(F.col(by) / F.lit(width)), F.lit(-(1 << 62))))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        df.groupBy(key, "_slice")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select(key, "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    within = Window.partitionBy(key, "_slice").orderBy(by, *order_by)
+    return (
+        df.join(offsets, [key, "_slice"])
+        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
+        .drop("_slice", "_offset")
     )
-    return cold.unionByName(hot_numbered)

@@ -2,36 +2,19 @@
 
 * Distinct targets per source namespace use Spark's HyperLogLog++
   (``approx_count_distinct``), a fixed-size sketch per group merged map-side.
-* Heavy hitters use mergeable Misra-Gries summaries: every partition keeps at
-  most ``counters`` candidate targets, so the candidates number at most
-  ``counters`` per partition whatever the data size. Any target holding at
-  least ``share`` of all links holds at least that share of some partition
-  and survives there; the candidates are then counted exactly in one
-  broadcast-joined pass, so the reported counts carry no sketch error.
+* Heavy hitters are counted per target, combined map-side, and filtered by
+  their share, so their counts carry no error.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linklag.session import checkpoint_root
 
 TARGET = ["pl_namespace", "pl_title"]
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("pl_namespace", T.IntegerType()),
-        T.StructField("pl_title", T.StringType()),
-        T.StructField("estimate", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
 def approx_distinct_targets(pagelinks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``(pl_namespace, pl_title)`` per ``pl_from_namespace``."""
     return pagelinks.groupBy("pl_from_namespace").agg(
@@ -39,63 +22,14 @@ def approx_distinct_targets(pagelinks: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def misra_gries(counters: int):
-    """A ``mapInPandas`` function summarising a partition's targets in at most ``counters`` entries.
-
-    Each Arrow batch is counted with pandas, added to the running summary,
-    and the summary is shrunk by subtracting its ``counters + 1``-th largest
-    count; a target's estimate is then low by at most rows / (counters + 1).
-    The last row of the output also carries the partition's row count.
-    """
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = pdf.groupby(TARGET, sort=False).size()
-            summary = counts if summary.empty else summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        keys = summary.index.to_frame(index=False) if not summary.empty else pd.DataFrame(columns=TARGET)
-        out = pd.DataFrame(
-            {
-                "pl_namespace": keys["pl_namespace"].astype("Int32") if len(keys) else pd.Series([], dtype="Int32"),
-                "pl_title": keys["pl_title"].astype(object) if len(keys) else pd.Series([], dtype=object),
-                "estimate": summary.to_numpy(dtype="int64"),
-                "rows": pd.Series([0] * len(summary), dtype="int64"),
-            }
-        )
-        # A row with no target carries the partition's row count.
-        total = pd.DataFrame({"pl_namespace": pd.Series([None], dtype="Int32"), "pl_title": [None], "estimate": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitters(pagelinks: DataFrame, share: float = 0.01, counters: int | None = None) -> DataFrame:
-    """Targets of at least ``share`` of the distinct links, with their exact counts.
+def heavy_hitters(pagelinks: DataFrame, share: float = 0.01) -> DataFrame:
+    """Targets of at least ``share`` of the distinct links, with their counts.
 
     Output: ``pl_namespace, pl_title, approx_links``.
     """
     checkpoint_root(pagelinks.sparkSession)
-    counters = counters or max(int(2 / share), 1)
-    links = pagelinks.select("pl_from", *TARGET).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    summaries = links.select(*TARGET).mapInPandas(misra_gries(counters), _SUMMARY)
-    summaries = summaries.persist(StorageLevel.MEMORY_AND_DISK)
-    total = summaries.agg(F.sum("rows")).first()[0] or 0
-    candidates = summaries.where(F.col("pl_title").isNotNull()).select(*TARGET).distinct()
-    # At most ``counters`` candidates per partition: a bounded broadcast.
-    exact = (
-        links.join(F.broadcast(candidates), TARGET, "left_semi")
-        .groupBy(*TARGET)
-        .agg(F.count(F.lit(1)).alias("approx_links"))
-    )
-    # At most 1/share targets can each hold ``share`` of the links, so the
-    # result is tiny; it is checkpointed once and the cached inputs released.
-    result = exact.where(F.col("approx_links") >= F.lit(share * total)).checkpoint(eager=True)
-    links.unpersist()
-    summaries.unpersist()
-    return result
+    links = pagelinks.select("pl_from", *TARGET).distinct()
+    # One row per target, stored once for the total and the result.
+    counts = links.groupBy(*TARGET).agg(F.count(F.lit(1)).alias("approx_links")).checkpoint(eager=True)
+    total = counts.agg(F.sum("approx_links")).first()[0] or 0
+    return counts.where(F.col("approx_links") >= F.lit(share * total))

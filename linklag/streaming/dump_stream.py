@@ -1,8 +1,8 @@
 """Dump lines parsed into rows continuously as they land.
 
 A file's ``CREATE TABLE`` block arrives before its ``INSERT`` lines, possibly
-in an earlier micro-batch. Each batch therefore merges the column lists it
-sees into a small published table (one row per file), parses its own
+in earlier micro-batches. Each batch therefore merges the column definitions
+it sees into a small published table, parses its own
 ``INSERT`` lines against the merged lists and writes the rows to a folder
 named by the batch id. A replayed batch overwrites its own folder, so rows are
 neither lost nor repeated; the streaming checkpoint records progress.
@@ -10,6 +10,8 @@ neither lost nor repeated; the streaming checkpoint records progress.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +29,17 @@ def _known_columns(store: TableStore) -> DataFrame:
     spark = store.spark
     if store.has(COLUMNS):
         return store.read(COLUMNS)
-    return spark.createDataFrame([], "path string, columns array<string>")
+    return spark.createDataFrame([], "path string, line_no bigint, name string")
 
 
 def process_batch(store: TableStore, batch: DataFrame, batch_id: int, table: str, schema: T.StructType) -> None:
     spark = store.spark
     lines = batch.where(F.col("path").endswith(f"-{table}.sql.gz")).select("path", "line_no", "line")
     version = f"batch-{batch_id:012d}"
-    seen = DS.dump_columns(lines)
-    columns = _known_columns(store).join(seen.select("path"), "path", "left_anti").unionByName(seen)
-    columns_path = f"{store.root}/tables/{COLUMNS}/{version}"
-    columns.write.mode("overwrite").parquet(columns_path)
-    columns = spark.read.parquet(columns_path)
+    defined = _known_columns(store).unionByName(DS.column_lines(lines)).distinct()
+    # A replayed batch reads what its first run published, so it writes beside that.
+    columns_path = store.write(COLUMNS, defined, f"{version}-{uuid.uuid4().hex[:8]}")
+    columns = DS.ordered_columns(spark.read.parquet(columns_path))
     used = lines.where(F.col("line").startswith("INSERT INTO ")).select("path").distinct()
     DS.check_columns(columns.join(used, "path"), schema)
     rows = DS.typed_rows(DS.parse_inserts(lines, columns), columns, schema)
@@ -54,7 +55,7 @@ def start_dump_stream(
     table: str = "categorylinks",
     schema: T.StructType = schemas.CATEGORYLINKS_DUMP,
     available_now: bool = True,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(schemas.DUMP_LINES)
     if files_per_batch:

@@ -38,9 +38,17 @@ def _publish(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 
 
 def start_listing_stream(
-    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    store: TableStore,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    fetches = spark.readStream.schema(schemas.DUMP_LISTING).option("maxFilesPerTrigger", 1).parquet(landing)
+    reader = spark.readStream.schema(schemas.DUMP_LISTING)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    fetches = reader.parquet(landing)
     writer = (
         latest_fetches(fetches)
         .writeStream.outputMode("complete")

@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
+from linklag import schemas
 from linklag.operators import serving as V
 from linklag.operators.outdatedness import LITERAL, Options, analyse
 from linklag.operators import links as L
+from linklag.sources.tables import Tables
 from tests.golden import golden_tables
 
 DEFAULT = Options(k=3)
@@ -121,15 +123,33 @@ def test_dates_parse_only_real_days(spark):
     assert got == [None, dt.date(2020, 2, 29), None, None, None, None, None]
 
 
-def test_salted_title_joins_give_the_same_report(spark, odd):
-    from linklag.sources.tables import Tables
-    from tests.compare import normalise
-
-    tables = Tables(spark, odd)
-    plain = analyse(tables)
-    salted = analyse(tables, Options(hot_links=200))
-    assert salted.hot_titles
-    for name in ("link_outdatedness", "page_outdatedness", "category_report"):
-        assert normalise(getattr(salted, name).collect()) == normalise(getattr(plain, name).collect())
-    literal = analyse(tables, Options(day_arithmetic="yyyymmdd", keep_ties=True, hot_links=200))
-    assert normalise(literal.category_report.collect()) == normalise(analyse(tables, LITERAL).category_report.collect())
+def test_adaptive_execution_splits_the_links_of_a_hot_title(spark):
+    # Made-up links: one title draws nearly all of them.
+    low = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    n = 20000
+    page = [(i, 0, "Hot" if i == 0 else f"P{i}", 0, "20200601000000" if i else "20200630000000", 1, 1) for i in range(n)]
+    links = [(i, 0, "Hot", 0) for i in range(1, n)] + [(0, 0, f"P{i}", 0) for i in range(1, 50)]
+    frames = {
+        "page": spark.createDataFrame(page, schemas.PAGE),
+        "pagelinks": spark.createDataFrame(links, schemas.PAGELINKS).repartition(8),
+        "category": spark.createDataFrame([(1, "C", n, 0, 0)], schemas.CATEGORY),
+        "categorylinks": spark.createDataFrame([(i, "C", None, None, "page") for i in range(n)], schemas.CATEGORYLINKS),
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        found = analyse(Tables(spark, "", frames)).page_outdatedness
+        assert found.count() == n - 1
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

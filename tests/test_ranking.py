@@ -15,10 +15,10 @@ def skewed(spark):
     return spark.createDataFrame(rows, "key string, a long, b long").repartition(5)
 
 
-def test_hot_keys_number_like_a_window(spark):
-    df = skewed(spark)
+def test_sliced_numbers_equal_a_window(spark):
+    df = skewed(spark).where("key is not null")
     expected = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("a", "b")))
-    got = row_number_by_key(df, ["key"], ["a", "b"], "n", hot_rows=100, fraction=1.0)
+    got = row_number_by_key(df, "key", "a", ["b"], "n", width=10)
     assert normalise(got.select("key", "a", "b", "n").collect()) == normalise(
         expected.select("key", "a", "b", "n").collect()
     )
@@ -30,13 +30,3 @@ def test_global_numbers_are_dense_and_ordered(spark):
     assert [r.n for r in got] == list(range(1, df.count() + 1))
     keys = [(-r.b, r.key or "", r.a) for r in got]
     assert keys == sorted(keys)
-
-
-def test_hot_titles_in_page_links(spark, odd):
-    from linklag.operators import links as L
-    from linklag.sources.tables import Tables
-
-    links = Tables(spark, odd).pagelinks
-    plain = L.page_links(links)
-    balanced = L.page_links(links, hot_rows=200, fraction=1.0)
-    assert normalise(balanced.collect()) == normalise(plain.collect())
