@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklag.operators import links as L
+from linklag.operators import revisions as R
 from linklag.operators import summaries as S
 from linklag.operators.outdatedness import LITERAL, Options, analyse
 from linklag.session import new_work_dir
@@ -173,3 +174,11 @@ def category_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def category_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
     return S.category_growth_monthly(analyse(Tables(spark, root)))
+
+
+def revision_lag(spark: SparkSession, root: str) -> DataFrame:
+    return R.revision_lag(Tables(spark, root))
+
+
+def category_lag_history(spark: SparkSession, root: str) -> DataFrame:
+    return R.category_lag_history(Tables(spark, root))

@@ -86,6 +86,29 @@ CATEGORYLINKS_DUMP = T.StructType(
     ]
 )
 
+REDIRECT = T.StructType(
+    [
+        T.StructField("rd_from", T.LongType()),
+        T.StructField("rd_namespace", T.IntegerType()),
+        T.StructField("rd_title", T.StringType()),
+    ]
+)
+
+REVISION = T.StructType(
+    [
+        T.StructField("rev_id", T.LongType()),
+        T.StructField("rev_page", T.LongType()),
+        T.StructField("rev_timestamp", T.StringType()),
+    ]
+)
+
+SUBCATLINKS = T.StructType(
+    [
+        T.StructField("sl_from", T.LongType()),
+        T.StructField("sl_to", T.StringType()),
+    ]
+)
+
 BY_NAME = {
     "page": PAGE,
     "pagelinks": PAGELINKS,
@@ -94,6 +117,9 @@ BY_NAME = {
     "dump_listing": DUMP_LISTING,
     "table_dates": TABLE_DATES,
     "dump_lines": DUMP_LINES,
+    "redirect": REDIRECT,
+    "revision": REVISION,
+    "subcatlinks": SUBCATLINKS,
 }
 
 # The four dump tables the refresh tracks and reloads.

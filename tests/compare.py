@@ -17,6 +17,9 @@ TABLES = (
     "dump_listing",
     "table_dates",
     "dump_lines",
+    "redirect",
+    "revision",
+    "subcatlinks",
 )
 
 
