@@ -67,14 +67,14 @@ def write_report(store: TableStore, tables, options: Options = Options(), versio
     return paths
 
 
-def register_views(spark: SparkSession, store: TableStore, tables=None) -> list[str]:
+def register_views(spark: SparkSession, store: TableStore | None, tables=None) -> list[str]:
     """Register every published table, under both of its names, and the input tables as views."""
     names = []
     if tables is not None:
         for name in ("page", "pagelinks", "category", "categorylinks", "table_dates"):
             tables[name].createOrReplaceTempView(name)
             names.append(name)
-    for name, path in store.current().items():
+    for name, path in (store.current() if store else {}).items():
         df = spark.read.parquet(path)
         df.createOrReplaceTempView(name)
         names.append(name)

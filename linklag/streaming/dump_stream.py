@@ -42,7 +42,7 @@ def process_batch(store: TableStore, batch: DataFrame, batch_id: int, table: str
     columns = DS.ordered_columns(spark.read.parquet(columns_path))
     used = lines.where(F.col("line").startswith("INSERT INTO ")).select("path").distinct()
     DS.check_columns(columns.join(used, "path"), schema)
-    rows = DS.typed_rows(DS.parse_inserts(lines, columns), columns, schema)
+    rows = DS.typed_rows(DS.parse_inserts(lines, columns), schema)
     rows.write.mode("overwrite").parquet(f"{store.root}/rows/{version}")
     store.publish({COLUMNS: columns_path}, version)
 
