@@ -184,6 +184,9 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
     1. Documents with equal sets become one.
     2. Similar documents (by two minimum hashes) form groups of bounded size.
+       Where they fill several groups, one of them is sent to all these groups
+       first. Most of a large crowd of near copies is then known to be linked,
+       and linked documents never look for each other again.
     3. The token-group matrix holds, for each group, the union of its members'
        rarest shingles. A document is a query to a group if the union has
        enough of its own rarest shingles and the sizes fit; all others cannot
@@ -202,22 +205,54 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     firsts = filled.groupBy("print", "check").agg(
         F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("alike").alias("alike")
     )
-    crowds = firsts.groupBy("alike").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
+    crowds = firsts.groupBy("alike").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"), F.min("rep").alias("hub"))
     part = F.pmod(F.xxhash64("rep"), F.col("parts"))
-    unlike = firsts.join(crowds, "alike").select(F.col("rep").alias("doc_id"), "n", F.xxhash64("alike", part).alias("grp"))
+    unlike = firsts.join(crowds, "alike").select(
+        F.col("rep").alias("doc_id"), "n", F.xxhash64("alike", part).alias("grp"), F.when(F.col("parts") > 1, F.col("hub")).alias("hub")
+    )
     # A repeated doc_id with several texts is in one group.
-    unlike = stored(unlike.groupBy("doc_id").agg(F.max("n").alias("n"), F.min("grp").alias("grp")), "groups")
-
+    unlike = unlike.groupBy("doc_id").agg(F.max("n").alias("n"), F.min(F.struct("grp", "hub")).alias("place"))
+    unlike = stored(unlike.select("doc_id", "n", "place.*"), "groups")
     placed = documents.where("doc_id is not null").withColumn("place", F.expr(PLACE))
+
+    def compared(visits: DataFrame) -> DataFrame:
+        """Links ``a, b`` found in the groups of ``visits(doc_id, grp, asks)``: members, and queries where ``asks``."""
+        wanted = _bitmap(visits)
+        texts = placed.mapInArrow(lambda batches: _among(wanted, batches), "doc_id bigint, text string")
+        return (
+            visits.join(texts, "doc_id")
+            .repartition("grp")
+            .sortWithinPartitions("grp")
+            .mapInArrow(_open_groups(width, percent), "a bigint, b bigint")
+        )
+
+    crowded = unlike.where("hub is not null")
+    hubs = crowded.select(F.col("hub").alias("doc_id"), "grp", F.lit(True).alias("asks")).distinct()
+    crowd_visits = stored(crowded.select("doc_id", "grp", F.lit(False).alias("asks")).unionByName(hubs), "crowds")
+    known = stored(connected_components(compared(crowd_visits)), "known")
+    classes = unlike.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n", "grp", F.col("hub").isNotNull().alias("crowded"), F.coalesce("component", "doc_id").alias("class")
+    )
+
     entries = placed.mapInArrow(_rarest(width, percent, levels, _bitmap(unlike)), "doc_id bigint, token bigint")
     entries = entries.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("token")))
-    entries = stored(entries.where("holders > 1").drop("holders").join(unlike, "doc_id"), "matrix")
+    entries = stored(entries.where("holders > 1").drop("holders").join(classes, "doc_id"), "matrix")
+    # Shingles that only linked documents hold lead to nothing new.
+    open_tokens = entries.groupBy("token").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
     matrix = entries.groupBy("token", F.col("grp").alias("asked")).agg(
-        F.count(F.lit(1)).alias("holders"), F.min("n").alias("least"), F.max("n").alias("most")
+        F.count(F.lit(1)).alias("holders"),
+        F.min("n").alias("least"),
+        F.max("n").alias("most"),
+        F.min("class").alias("lo"),
+        F.max("class").alias("hi"),
     )
+    matrix = stored(matrix.join(open_tokens.select("token"), "token"), "unions")
     fits = (F.col("n") * percent <= F.col("most") * 100) & (F.col("least") * percent <= F.col("n") * 100)
     # A group is a query's own if it has another member with the shingle; of two other groups one asks.
-    asks = (F.col("grp") < F.col("asked")) | ((F.col("grp") == F.col("asked")) & (F.col("holders") > 1))
+    # The members of a crowd's groups have been compared.
+    own = (F.col("grp") == F.col("asked")) & (F.col("holders") > 1) & ~F.col("crowded")
+    news = (F.col("lo") != F.col("class")) | (F.col("hi") != F.col("class"))
+    asks = own | ((F.col("grp") < F.col("asked")) & news)
     queries = entries.join(matrix, "token").where(asks & fits).groupBy("doc_id", "grp", "asked")
     queries = queries.agg(F.count(F.lit(1)).alias("shared"), F.least(F.min("n"), F.min("least")).alias("least"))
     queries = stored(queries.where(F.col("shared") >= SHARED + F.floor(F.col("least") / SHARED_PER)), "queries")
@@ -225,15 +260,8 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     opened = queries.select(F.col("asked").alias("grp")).distinct()
     members = unlike.select("doc_id", "grp", F.lit(False).alias("asks")).join(opened, "grp", "left_semi")
     others = queries.where("grp != asked").select("doc_id", F.col("asked").alias("grp"), F.lit(True).alias("asks"))
-    visits = stored(members.unionByName(others), "visits")
-    wanted = _bitmap(visits)
-    texts = placed.mapInArrow(lambda batches: _among(wanted, batches), "doc_id bigint, text string")
-    links = (
-        visits.join(texts, "doc_id")
-        .repartition("grp")
-        .sortWithinPartitions("grp")
-        .mapInArrow(_open_groups(width, percent), "a bigint, b bigint")
-    )
+    links = compared(stored(members.unionByName(others), "visits"))
+    links = links.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     # A repeated doc_id joins the classes of all its texts.
     same = filled.join(firsts, ["print", "check"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     components = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")

@@ -51,8 +51,8 @@ def shingles(text, width):
     return {tuple(found[i : i + width]) for i in range(max(1, len(found) - width + 1))} if found else set()
 
 
-@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 50)])
-def test_join_finds_every_component(spark, texts, width, percent):
+def check_join(spark, texts, width, percent):
+    """Compare the join with one over all pairs."""
     got = join_near_duplicates(frame(spark, [(i, t, None, None) for i, t in enumerate(texts)]), width, percent).collect()
     sets = [shingles(t, width) for t in texts]
     root = list(range(len(texts)))
@@ -64,6 +64,26 @@ def test_join_finds_every_component(spark, texts, width, percent):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), root[i]) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 50)])
+def test_join_finds_every_component(spark, texts, width, percent):
+    check_join(spark, texts, width, percent)
+
+
+def test_join_of_crowds_that_fill_many_groups(spark, texts, monkeypatch):
+    monkeypatch.setattr("linklag.llm.ngram_join.GROUP_SHINGLES", 400)
+    rng = random.Random(13)
+    crowds = []
+    for _ in range(2):
+        base = words(rng, 150).split()
+        for edits in [1] * 40 + [3] * 40 + [7] * 10:
+            near = list(base)
+            for _ in range(edits):
+                near[rng.randrange(len(near))] = words(rng, 1)
+            crowds.append(" ".join(near))
+    rng.shuffle(crowds)
+    check_join(spark, texts[:40] + crowds, 5, 80)
+
+
 def test_join_of_no_documents_is_empty(spark):
     assert join_near_duplicates(frame(spark, [])).count() == 0
 
