@@ -13,7 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_epochs: int) -> DataFrame:
-    """``source_key, source_size, docs, target`` per source of ``sizes(source, source_key, size)``.
+    """``source_key, source_size, target`` per source of ``sizes(source, source_key, size)``.
 
     Sources in code point order, null last, weigh ``weights`` in turn and
     share the total size. No target exceeds ``most_epochs`` times its source;
@@ -21,9 +21,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_epochs: int)
     the smallest ratios of cap to weight, so one pass in that order finds the
     common level. The windows see one row per source.
     """
-    per = sizes.groupBy("source_key").agg(
-        F.first("source").alias("source"), F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs")
-    )
+    per = sizes.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
     per = per.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int")))
     per = per.withColumn("cap", F.col("source_size") * F.lit(float(most_epochs)))
@@ -40,7 +38,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_epochs: int)
     return per.select(
         "source_key",
         "source_size",
-        "docs",
         F.least(F.col("cap"), F.coalesce(level * F.col("weight"), F.col("cap"))).alias("target"),
     )
 
@@ -52,12 +49,21 @@ def text_quality(text: Column) -> Column:
 
 
 def _drawing(documents: DataFrame, quality: Column | None, seed: int) -> DataFrame:
-    """``documents`` with ``_source``, a name for the source that is never null, and ``_key``, the drawn key."""
+    """``documents`` with ``_source``, a name for the source that is never null, ``_quality`` and ``_key``, the drawn key."""
     # u lies strictly between 0 and 1.
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
     source = F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "source"))
     quality = text_quality(F.col("text")) if quality is None else quality
-    return documents.withColumns({"_source": source, "_key": -F.log(uniform) / quality})
+    drawn = documents.withColumns({"_source": source, "_quality": quality.cast("double")})
+    return drawn.withColumn("_key", -F.log(uniform) / F.col("_quality"))
+
+
+def _quality_levels(sizes: DataFrame) -> DataFrame:
+    """``source_key, levels``: each source's documents counted by quality, in steps of half a doubling."""
+    step = F.round(2 * F.log2("quality")).alias("step")
+    levels = sizes.where("quality > 0").groupBy("source_key", step)
+    levels = levels.agg(F.avg("quality").alias("rate"), F.count(F.lit(1)).alias("docs"))
+    return levels.groupBy("source_key").agg(F.sort_array(F.collect_list(F.struct("rate", "docs"))).alias("levels"))
 
 
 def _plan(drawn: DataFrame, weights: tuple[int, ...], most_epochs: int) -> tuple[DataFrame, DataFrame]:
@@ -67,20 +73,23 @@ def _plan(drawn: DataFrame, weights: tuple[int, ...], most_epochs: int) -> tuple
             "doc_id",
             "source",
             F.col("_source").alias("source_key"),
+            F.col("_quality").alias("quality"),
             F.col("_key").alias("key"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
         "sizes",
     )
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = stored(source_targets(sizes, weights, most_epochs).withColumn("epochs", epochs.cast("long")), "targets")
-    # 1 - exp(-key) grows with the key and fills (0, 1) evenly at quality 1.
-    place = (F.lit(1.0) - F.exp(-F.col("key"))) * F.ceil(F.col("docs") / ROWS_PER_BUCKET)
-    rows = sizes.join(targets, "source_key").withColumn("slice", F.floor(place).cast("long"))
+    targets = source_targets(sizes, weights, most_epochs).withColumn("epochs", epochs.cast("long"))
+    targets = stored(targets.join(_quality_levels(sizes), "source_key", "left"), "targets")
+    # How many documents of the source are expected to have a smaller key: slices are even at any quality.
+    below = lambda level: level["docs"] * (F.lit(1.0) - F.exp(-level["rate"] * F.col("key")))
+    place = F.aggregate("levels", F.lit(0.0), lambda total, level: total + below(level)) / ROWS_PER_BUCKET
+    rows = sizes.join(targets, "source_key").withColumn("slice", F.floor(place).cast("long")).drop("levels", "quality")
     rows = running_total(rows, "source_key", "slice", [F.col("key"), F.col("doc_id")], F.col("size"), "before")
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     cuts = rows.where(F.col("before") + F.col("size") / 2 <= rest).groupBy("source_key").agg(F.max("key").alias("last"))
-    return sizes, stored(targets.drop("docs").join(cuts, "source_key", "left"), "mix")
+    return sizes, stored(targets.drop("levels").join(cuts, "source_key", "left"), "mix")
 
 
 def mix_sources(
