@@ -27,11 +27,18 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates, the one with the smallest id."""
-    joined = join_near_duplicates(docs, width=5, percent=80)
+    """Keep one document of every group of near-duplicates, the one with the smallest id.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
+    joined = stored(join_near_duplicates(docs, width=5, percent=80), "joined")
     # The documents that go are fewer than those that stay, and so cheaper to look up.
     copies = stored(joined.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    repeated = joined.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    repeated = stored(repeated, "repeated")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

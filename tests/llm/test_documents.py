@@ -9,6 +9,8 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
+from linklag.llm import mixing
 from linklag.llm.decontamination import find_leaks
 from linklag.llm.kd_shards import shard_by_metadata
 from linklag.llm.language_mixture import LanguageModel, identify_languages
@@ -88,6 +90,15 @@ def test_join_of_no_documents_is_empty(spark):
     assert join_near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(17)
+    a, b, c = (words(rng, 40) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, f"{b} x"), (4, b), (5, c), (5, c), (6, None), (None, c)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars int")
+    got = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == [(0, c), (1, a), (3, f"{b} x"), (5, c), (6, None)]
+
+
 def test_leaks_survive_replaced_words_and_punctuation(spark):
     rng = random.Random(5)
     item, other = words(rng, 30).split(), words(rng, 30)
@@ -128,6 +139,19 @@ def test_mix_reaches_targets_in_whole_documents(spark):
         assert abs(sum(r["taken"] for r in by_source[name]) - target) <= 10
 
 
+def test_mix_cuts_sources_of_low_quality_into_even_slices(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_BUCKET", 50)
+    seen = []
+    total = mixing.running_total
+    monkeypatch.setattr(mixing, "running_total", lambda df, *rest: seen.append(df) or total(df, *rest))
+    # Made up: one source of prose, one of digits, one of both.
+    text = {"prose": lambda i: "a b c", "digits": lambda i: "1234567 89", "both": lambda i: ("a b c", "1234567 89")[i % 2]}
+    rows = [(i, text[s](i), None, s) for i, s in enumerate(s for s in text for _ in range(2000))]
+    assert mix_sources(frame(spark, rows)).count() == 6000
+    slices = seen[0].groupBy("source_key", "slice").count().collect()
+    assert max(r["count"] for r in slices) < 100 and sum(r["count"] for r in slices) == 6000
+
+
 def test_shards_balance_bytes_and_keep_copies_together(spark):
     rng = random.Random(9)
     rows = [(i, words(rng, rng.randint(1, 60)), rng.choice(("en", "de", None)), f"s{i % 5}") for i in range(1500)]
