@@ -12,6 +12,8 @@ MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 7))
 SPAN = 8
 # Benchmark hashes that are sent to every task at once (16 MB of them); more go in turns.
 HASHES_AT_ONCE = 1 << 20
+# Agreeing words that make a passage of an item count, however long the item is.
+PASSAGE = 13
 
 
 def _words(text: Column) -> Column:
@@ -19,12 +21,18 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(hashed: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, at, mask, seed`` for every window of ``SPAN`` words and every mask."""
-    at = F.sequence(F.lit(0), F.size("hashes") - SPAN)
-    windows = hashed.where(F.size("hashes") >= SPAN).select(*keys, "hashes", F.explode(at).alias("at"))
-    seeds = [F.xxhash64(F.lit(m), *(F.get("hashes", F.col("at") + k) for k in mask)) for m, mask in enumerate(MASKS)]
-    return windows.select(*keys, "at", F.explode(F.array(*seeds)).alias("seed"))
+def _hashed(texts: DataFrame, key: str) -> DataFrame:
+    """``key, <key>_text, hashes``: the words of every text that has an id, and a hash of them all."""
+    hashes = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes")
+    return texts.where(F.col(key).isNotNull()).select(key, hashes).select("*", F.xxhash64("hashes").alias(f"{key}_text"))
+
+
+def _seeds(hashed: DataFrame) -> DataFrame:
+    """``hashed`` with ``at, seed`` for every word and every mask laid there that ends within the text."""
+    windows = hashed.select("*", F.explode(F.sequence(F.lit(0), F.size("hashes"))).alias("at"))
+    word = lambda k: F.get("hashes", F.col("at") + k)
+    seeds = [F.when(word(mask[-1]).isNotNull(), F.xxhash64(F.lit(m), *map(word, mask))) for m, mask in enumerate(MASKS)]
+    return windows.select("*", F.explode(F.array(*seeds)).alias("seed"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
@@ -33,35 +41,54 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     Takes ``documents(doc_id, text)`` and ``benchmark(item_id, text)``. Words
     are compared in lower case without punctuation. Wherever a mask's words
     agree in a document and an item, the two are laid side by side and all
-    their words compared; the document holds the item if at least
-    ``least_share`` of the item's words agree in place, so single words may be
-    replaced. Items and documents of fewer than ``SPAN`` words and null texts
-    match nothing. Rows that repeat an id count as texts of their own and give
-    one result row, the best match; rows without an id give none.
+    their words compared, so single words may be replaced. Where words were
+    added or left out, the item agrees piece by piece at several shifts; the
+    pieces count together if the shifts differ by no more than the item's
+    length. The document holds the item if at least ``least_share`` of its
+    words agree, or ``PASSAGE`` words of a stretch in which that share agrees.
+
+    Items of fewer than ``SPAN`` words and null texts match nothing. Rows that
+    repeat an id count as texts of their own and give one result row, the best
+    match; rows without an id give none.
     """
-    hashes = lambda df, key: df.select(key, F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
-    items = stored(hashes(benchmark, "item_id"), "benchmark")
-    seeds = stored(_seeds(items, ["item_id"]).select("item_id", F.col("at").alias("item_at"), "seed"), "seeds")
+    items = stored(_hashed(benchmark, "item_id").where(F.size("hashes") >= SPAN).distinct(), "benchmark")
+    seeds = _seeds(items).where("seed is not null")
+    seeds = seeds.select("item_id", "item_id_text", F.col("at").alias("item_at"), F.size("hashes").alias("item_words"), "seed")
+    seeds = stored(seeds, "seeds")
     turns = seeds.count() // HASHES_AT_ONCE + 1
     found = None
     for turn in range(turns):
         part = seeds.where(F.pmod("seed", F.lit(turns)) == turn) if turns > 1 else seeds
-        hits = _seeds(hashes(documents, "doc_id"), ["doc_id"]).join(F.broadcast(part), "seed")
-        hits = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        hits = _seeds(_hashed(documents, "doc_id")).join(F.broadcast(part), "seed")
+        hits = hits.withColumn("shift", F.col("at") - F.col("item_at"))
+        # The document's words beside the item; those before its first word are missing.
+        missing = F.greatest(-F.col("shift"), F.lit(0))
+        beside = F.slice("hashes", F.col("shift") + missing + 1, F.col("item_words") - missing)
+        hits = hits.select(
+            "doc_id", "doc_id_text", "item_id", "item_id_text", "item_at", "item_words", "shift", missing.alias("missing"), beside.alias("beside")
+        )
         found = hits if found is None else found.unionByName(hits)
-    pairs = stored(found.distinct(), "hits")
-    # get() gives null beyond either end of the document.
-    beside = F.transform("item", lambda word, i: (F.get("hashes", i + F.col("shift")) == word).cast("int"))
-    matched = F.aggregate(beside, F.lit(0), lambda total, same: total + F.coalesce(same, F.lit(0)))
-    # Only the documents that were hit are read as words again.
-    suspects = documents.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    agreeing = F.array_compact(
+        F.transform("hashes", lambda word, i: F.when(F.get("beside", i - F.col("missing")) == word, i))
+    )
+    laid = found.join(items, ["item_id", "item_id_text"]).withColumn("agreeing", agreeing)
+    # Far from the hit, single words of another shift agree by chance.
+    near = F.filter("agreeing", lambda i: (i >= F.col("item_at")) & (i < F.col("item_at") + SPAN))
+    # Shifts that differ by up to the item's length share one of two overlapping areas.
+    areas = F.array(*(F.floor((F.col("shift") / F.col("item_words") + k) / 2) * 2 + k for k in (0, 1)))
+    pieces = laid.select(
+        "doc_id", "doc_id_text", "item_id", "item_id_text", "item_words", F.size("agreeing").alias("whole"), near.alias("near"), F.explode(areas).alias("area")
+    )
+    united = pieces.groupBy("doc_id", "doc_id_text", "item_id", "item_id_text", "item_words", "area").agg(
+        F.max("whole").alias("whole"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("near")))).alias("united")
+    )
+    stretch = lambda i, k: F.get("united", k + PASSAGE - 1) - i < PASSAGE / least_share
+    passage = F.exists(F.transform("united", stretch), lambda dense: F.coalesce(dense, F.lit(False)))
+    matched = F.greatest("whole", F.size("united"))
     return (
-        hashes(suspects, "doc_id")
-        .join(pairs, "doc_id")
-        .join(items.withColumnRenamed("hashes", "item"), "item_id")
-        .select("doc_id", "item_id", matched.alias("matched_words"), F.size("item").alias("item_words"))
+        united.select("doc_id", "item_id", "item_words", matched.alias("matched_words"), passage.alias("passage"))
         .withColumn("share", F.col("matched_words") / F.col("item_words"))
-        .where(F.col("share") >= least_share)
+        .where((F.col("share") >= least_share) | F.col("passage"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("share", "matched_words", "item_words")).alias("best"))
         .select("doc_id", "item_id", "best.matched_words", "best.item_words", "best.share")

@@ -116,6 +116,24 @@ def test_leaks_survive_replaced_words_and_punctuation(spark):
     assert got == {(1, 7): 30, (2, 7): sum(a == b for a, b in zip(item, changed)), (6, 7): 18}
 
 
+def leaks(spark, docs, items):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    got = find_leaks(frame(spark, [(i, d, None, None) for i, d in enumerate(docs)]), benchmark).collect()
+    return {(r["doc_id"], r["item_id"]): r["matched_words"] for r in got}
+
+
+def test_leaks_of_long_passages_and_of_copies_with_added_or_missing_words(spark):
+    rng = random.Random(19)
+    long, short = words(rng, 300, "abcdefghijkl").split(), words(rng, 40, "abcdefghijkl").split()
+    added = [w for i, w in enumerate(short) for w in ([w, "zzz"] if i % 8 == 7 else [w])]
+    missing = [w for i, w in enumerate(short) if i % 10 != 9]
+    around = lambda part: f"{words(rng, 60, 'mnopq')} {' '.join(part)} {words(rng, 60, 'mnopq')}"
+    passage = long[100:120]
+    replaced = [w if i % 7 else "zzz" for i, w in enumerate(passage)]
+    docs = [around(part) for part in (added, missing, passage, replaced, long[50:60], short[:10])]
+    assert leaks(spark, docs, [" ".join(long), " ".join(short)]) == {(0, 1): 40, (1, 1): 36, (2, 0): 20, (3, 0): 17}
+
+
 def test_mix_reaches_targets_in_whole_documents(spark):
     rng = random.Random(7)
     sources = {"a": 400, "b": 300, "É": 8, None: 300}
