@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linklag.llm.tables import stored
 
-# Word positions that each mask compares; those left out may differ.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 7))
+# Word positions that each mask compares; those left out may differ. Of SPAN or more words in
+# a row, no half can agree, however it is spread, without all words of some mask agreeing.
+MASKS = ((0, 1, 2), (0, 1, 3), (0, 1, 7), (0, 2, 3), (0, 2, 4), (0, 3, 4), (0, 3, 5), (0, 4, 5))
 SPAN = 8
 # Benchmark hashes that are sent to every task at once (16 MB of them); more go in turns.
 HASHES_AT_ONCE = 1 << 20

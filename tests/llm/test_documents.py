@@ -134,6 +134,20 @@ def test_leaks_of_long_passages_and_of_copies_with_added_or_missing_words(spark)
     assert leaks(spark, docs, [" ".join(long), " ".join(short)]) == {(0, 1): 40, (1, 1): 36, (2, 0): 20, (3, 0): 17}
 
 
+def test_leaks_with_any_half_of_the_words_replaced(spark):
+    rng = random.Random(23)
+    items = [words(rng, n, "abcdefghijkl").split() for n in (8, 9, 10, 11, 13, 15, 20, 31, 59)]
+    docs, expected = [], {}
+    for i, item in enumerate(items):
+        # Every other word, every fourth word, and random halves.
+        kept = [set(range(0, len(item), 2)), {k for k in range(len(item)) if k % 4}]
+        kept += [set(rng.sample(range(len(item)), (len(item) + 1) // 2)) for _ in range(30)]
+        for keep in kept:
+            expected[len(docs), i] = len(keep)
+            docs.append(" ".join(["before", *(w if k in keep else f"z{k}" for k, w in enumerate(item)), "after"]))
+    assert leaks(spark, docs, [" ".join(item) for item in items]) == expected
+
+
 def test_mix_reaches_targets_in_whole_documents(spark):
     rng = random.Random(7)
     sources = {"a": 400, "b": 300, "É": 8, None: 300}
