@@ -20,8 +20,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language; give those without a label the language found."""
-    found = identify_languages(docs, LanguageModel.train(docs), keep=COLUMNS)
+    """Drop documents without a recognisable language; give those without a label the language found.
+
+    If no document has a label to learn from, all with letters stay, without a language.
+    """
+    model = LanguageModel.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = identify_languages(docs, model, keep=COLUMNS)
     lang = F.coalesce("lang", "lang_pred").alias("lang")
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*(lang if c == "lang" else c for c in COLUMNS))
 

@@ -90,6 +90,13 @@ def test_join_of_no_documents_is_empty(spark):
     assert join_near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_documents_stay_when_none_has_a_language_label(spark):
+    rows = [(1, "some words", None), (2, "ñ", None), (3, "12 ?!", None), (4, "", None), (5, None, "en")]
+    docs = spark.createDataFrame([(*row, "s", 0) for row in rows], "doc_id bigint, text string, lang string, source string, n_chars int")
+    got = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"], r["lang"]) for r in got) == rows[:2]
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(17)
     a, b, c = (words(rng, 40) for _ in range(3))
