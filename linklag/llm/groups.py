@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """One table per run of rows with the same non-null ``key``, also where a run spans batches."""
-    pending: list[pa.RecordBatch] = []
-    last = None
+def sorted_parts(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """``key`` and rows of every run with the same non-null ``key``; a run that spans batches comes in parts."""
     for batch in batches:
         if not batch.num_rows:
             continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
         for a, b in zip(cuts, cuts[1:]):
-            if pending and keys[a] != last:
-                yield pa.Table.from_batches(pending)
-                pending = []
-            last = keys[a]
-            pending.append(batch.slice(a, b - a))
-    if pending:
-        yield pa.Table.from_batches(pending)
+            yield keys[a], batch.slice(a, b - a)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """One table per run of rows with the same non-null ``key``, also where a run spans batches."""
+    for _, parts in groupby(sorted_parts(batches, key), itemgetter(0)):
+        yield pa.Table.from_batches([part for _, part in parts])
 
 
 def spanning_labels(linked: np.ndarray) -> np.ndarray:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linklag.llm.components import connected_components
-from linklag.llm.groups import sorted_groups, spanning_labels
+from linklag.llm.groups import sorted_parts, spanning_labels
 from linklag.llm.shingles import mix, shingle_sets
 from linklag.llm.tables import stored
 
@@ -21,6 +23,8 @@ COUNTER_BITS = 20
 SLICES = 256
 # Shingles that one group of documents holds, about.
 GROUP_SHINGLES = 1 << 16
+# Queries that one task compares with a group, about.
+QUERIES = 1 << 12
 # A document must share this many of its rarest shingles with a group, and one more for every so many shingles.
 SHARED, SHARED_PER = 1, 64
 # Bits of the filter that keeps documents without candidates out of the last shuffle (1 MB).
@@ -124,52 +128,80 @@ def _among(wanted, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.filter(pa.array((wanted.value[at >> 6] >> (at & 63)) & 1 == 1)).select(["doc_id", "text"])
 
 
+class _Group:
+    """The members of a group, ready to be compared with any number of shingle sets."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray], percent: int):
+        self.percent = percent
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(tokens, kind="stable")
+        self.owner = owner[order]
+        self.union, self.first = np.unique(tokens[order], return_index=True)
+        self.last = np.append(self.first[1:], len(tokens))
+        self.label = spanning_labels(np.array([self.linked(shingles) for shingles in sets]))
+        self.ids = np.array(ids, np.int64)
+
+    def linked(self, query: np.ndarray) -> np.ndarray:
+        """Which members reach the threshold with ``query``."""
+        at = np.searchsorted(self.union, query)
+        at = at[self.union[np.minimum(at, len(self.union) - 1)] == query]
+        if 100 * len(at) < self.percent * len(query):
+            return np.zeros(len(self.sizes), bool)
+        length = self.last[at] - self.first[at]
+        places = np.repeat(self.first[at] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        shared = np.bincount(self.owner[places], minlength=len(self.sizes))
+        return 100 * shared >= self.percent * (len(query) + self.sizes - shared)
+
+
 def _open_groups(width: int, percent: int):
     """Compare the members of each group with each other and with the queries sent to it.
 
     The group's union of shingles bounds what a query can share with any
     member; only a query that shares enough with the union is held against the
-    members. Of the links found, a spanning forest leaves the task.
+    members. Of the links found, a spanning forest leaves the task. Members
+    come before queries, so only they are held in memory; queries pass by.
     """
 
+    def links(a: list, b: list) -> pa.RecordBatch:
+        a, b = (np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (a, b))
+        return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "grp"):
-            ids = group.column("doc_id").to_numpy()
-            asks = group.column("asks").to_numpy(zero_copy_only=False)
-            sets = [shingles for part in group.column("text").chunks for _, shingles in shingle_sets(part, width)]
-            members = np.flatnonzero(~asks)
-            sizes = np.array([len(sets[m]) for m in members])
-            tokens = np.concatenate([sets[m] for m in members])
-            owner = np.repeat(np.arange(len(members)), sizes)
-            order = np.argsort(tokens, kind="stable")
-            tokens, owner = tokens[order], owner[order]
-            union, first = np.unique(tokens, return_index=True)
-            last = np.append(first[1:], len(tokens))
-
-            def linked(query: np.ndarray) -> np.ndarray:
-                at = np.searchsorted(union, query)
-                at = at[union[np.minimum(at, len(union) - 1)] == query]
-                if 100 * len(at) < percent * len(query):
-                    return np.zeros(len(members), bool)
-                length = last[at] - first[at]
-                places = np.repeat(first[at] - np.cumsum(length) + length, length) + np.arange(length.sum())
-                shared = np.bincount(owner[places], minlength=len(members))
-                return 100 * shared >= percent * (len(query) + sizes - shared)
-
-            own = np.array([linked(sets[m]) for m in members])
-            label = spanning_labels(own)
-            a, b = [ids[members]], [ids[members[label]]]
-            for q in np.flatnonzero(asks):
-                hit = np.unique(label[linked(sets[q])])
-                a.append(np.full(len(hit), ids[q]))
-                b.append(ids[members[hit]])
-            a, b = np.concatenate(a), np.concatenate(b)
-            kept = a != b
-            yield pa.RecordBatch.from_arrays([pa.array(a[kept]), pa.array(b[kept])], ["a", "b"])
+        for _, parts in groupby(sorted_parts(batches, "grp"), itemgetter(0)):
+            ids, sets, group = [], [], None
+            for _, part in parts:
+                a, b = [], []
+                who = part.column("doc_id").to_numpy()
+                asks = part.column("asks").to_numpy(zero_copy_only=False)
+                for i, shingles in shingle_sets(part.column("text"), width):
+                    if not asks[i]:
+                        ids.append(who[i])
+                        sets.append(shingles)
+                        continue
+                    group = group or _Group(ids, sets, percent)
+                    hit = np.unique(group.label[group.linked(shingles)])
+                    a.append(np.full(len(hit), who[i]))
+                    b.append(group.ids[hit])
+                if a:
+                    yield links(a, b)
+            group = group or _Group(ids, sets, percent)
+            yield links([group.ids], [group.ids[group.label]])
 
     return run
 
 
+def _shared_out(visits: DataFrame) -> DataFrame:
+    """``visits`` with the queries of busy groups dealt out to several groups that all have the same members."""
+    busy = visits.where("asks").groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / QUERIES).alias("parts")).where("parts > 1")
+    query = F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    part = F.explode(F.when(F.col("asks"), query).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    # There is at most one busy group for every QUERIES visits.
+    spread = visits.join(F.broadcast(busy), "grp").select("doc_id", "grp", "asks", part.alias("part"))
+    spread = spread.select("doc_id", F.xxhash64("grp", "part").alias("grp"), "asks")
+    return visits.join(F.broadcast(busy), "grp", "left_anti").select("doc_id", "grp", "asks").unionByName(spread)
+
+
 def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents(doc_id, text)``.
 
@@ -192,7 +224,8 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
        enough of its own rarest shingles and the sizes fit; all others cannot
        reach the threshold.
     4. Each group asked is opened if the query shares enough with the union
-       of the members' whole sets.
+       of the members' whole sets. Many queries to one group are dealt out to
+       several tasks.
     """
     session = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -220,9 +253,10 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
         wanted = _bitmap(visits)
         texts = placed.mapInArrow(lambda batches: _among(wanted, batches), "doc_id bigint, text string")
         return (
-            visits.join(texts, "doc_id")
+            _shared_out(visits)
+            .join(texts, "doc_id")
             .repartition("grp")
-            .sortWithinPartitions("grp")
+            .sortWithinPartitions("grp", "asks")
             .mapInArrow(_open_groups(width, percent), "a bigint, b bigint")
         )
 

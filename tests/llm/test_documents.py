@@ -7,10 +7,11 @@ import re
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from linklag.llm import mixing
+from linklag.llm import mixing, ngram_join
 from linklag.llm.decontamination import find_leaks
 from linklag.llm.kd_shards import shard_by_metadata
 from linklag.llm.language_mixture import LanguageModel, identify_languages
@@ -86,6 +87,35 @@ def test_join_of_crowds_that_fill_many_groups(spark, texts, monkeypatch):
     check_join(spark, texts[:40] + crowds, 5, 80)
 
 
+def test_join_of_groups_with_many_queries(spark, texts, monkeypatch):
+    monkeypatch.setattr("linklag.llm.ngram_join.GROUP_SHINGLES", 400)
+    monkeypatch.setattr("linklag.llm.ngram_join.QUERIES", 3)
+    seen = []
+    dealt = ngram_join._shared_out
+    monkeypatch.setattr(ngram_join, "_shared_out", lambda visits: seen.append((visits, dealt(visits))) or seen[-1][1])
+    rng = random.Random(29)
+    # One template, with a part of its own in every text: alike, but most pairs are below the threshold.
+    template = words(rng, 100)
+    alike = [f"{template} {words(rng, 16 + i % 3)}" for i in range(60)]
+    check_join(spark, texts[:30] + alike, 5, 80)
+    most = [max(r["count"] for r in visits.where("asks").groupBy("grp").count().collect()) for visits in seen[-1]]
+    assert most[0] > 20 and most[1] < 12
+
+
+def test_queries_pass_a_group_without_being_held():
+    rng = random.Random(31)
+    text, taken = words(rng, 50), []
+
+    def batches():
+        for i in range(9):
+            taken.append(i)
+            yield pa.RecordBatch.from_pydict({"doc_id": [i], "grp": [1], "asks": [i > 0], "text": [text]})
+
+    found = ngram_join._open_groups(5, 80)(batches())
+    assert next(found).to_pydict() == {"a": [1], "b": [0]} and len(taken) < 4
+    assert [link["a"] for part in found for link in part.to_pylist()] == list(range(2, 9))
+
+
 def test_join_of_no_documents_is_empty(spark):
     assert join_near_duplicates(frame(spark, [])).count() == 0
 
