@@ -28,11 +28,12 @@ def _hashed(texts: DataFrame, key: str) -> DataFrame:
     return texts.where(F.col(key).isNotNull()).select(key, hashes).select("*", F.xxhash64("hashes").alias(f"{key}_text"))
 
 
-def _seeds(hashed: DataFrame) -> DataFrame:
+def _seeds(hashed: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """``hashed`` with ``at, seed`` for every word and every mask laid there that ends within the text."""
     windows = hashed.select("*", F.explode(F.sequence(F.lit(0), F.size("hashes"))).alias("at"))
     word = lambda k: F.get("hashes", F.col("at") + k)
-    seeds = [F.when(word(mask[-1]).isNotNull(), F.xxhash64(F.lit(m), *map(word, mask))) for m, mask in enumerate(MASKS)]
+    name = lambda mask: F.lit(sum(1 << k for k in mask))
+    seeds = [F.when(word(mask[-1]).isNotNull(), F.xxhash64(name(mask), *map(word, mask))) for mask in masks]
     return windows.select("*", F.explode(F.array(*seeds)).alias("seed"))
 
 
@@ -48,19 +49,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     length. The document holds the item if at least ``least_share`` of its
     words agree, or ``PASSAGE`` words of a stretch in which that share agrees.
 
-    Items of fewer than ``SPAN`` words and null texts match nothing. Rows that
-    repeat an id count as texts of their own and give one result row, the best
-    match; rows without an id give none.
+    Of items of fewer than ``SPAN`` words, all words must agree in a row. Texts
+    without words match nothing. Rows that repeat an id count as texts of their
+    own and give one result row, the best match; rows without an id give none.
     """
-    items = stored(_hashed(benchmark, "item_id").where(F.size("hashes") >= SPAN).distinct(), "benchmark")
-    seeds = _seeds(items).where("seed is not null")
+    items = stored(_hashed(benchmark, "item_id").distinct(), "benchmark")
+    seeds = _seeds(items, MASKS)
+    # Items too short for any mask are masks of their own; documents are searched for those lengths that occur.
+    tiny = items.where(F.size("hashes").isin(1, 2)).select(F.size("hashes").alias("n")).distinct().collect()
+    whole = tuple(tuple(range(row["n"])) for row in tiny)
+    for mask in whole:
+        seeds = seeds.unionByName(_seeds(items.where(F.size("hashes") == len(mask)), (mask,)))
+    seeds = seeds.where("seed is not null")
     seeds = seeds.select("item_id", "item_id_text", F.col("at").alias("item_at"), F.size("hashes").alias("item_words"), "seed")
     seeds = stored(seeds, "seeds")
     turns = seeds.count() // HASHES_AT_ONCE + 1
     found = None
     for turn in range(turns):
         part = seeds.where(F.pmod("seed", F.lit(turns)) == turn) if turns > 1 else seeds
-        hits = _seeds(_hashed(documents, "doc_id")).join(F.broadcast(part), "seed")
+        hits = _seeds(_hashed(documents, "doc_id"), MASKS + whole).join(F.broadcast(part), "seed")
         hits = hits.withColumn("shift", F.col("at") - F.col("item_at"))
         # The document's words beside the item; those before its first word are missing.
         missing = F.greatest(-F.col("shift"), F.lit(0))
@@ -85,11 +92,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     )
     stretch = lambda i, k: F.get("united", k + PASSAGE - 1) - i < PASSAGE / least_share
     passage = F.exists(F.transform("united", stretch), lambda dense: F.coalesce(dense, F.lit(False)))
-    matched = F.greatest("whole", F.size("united"))
+    short = F.col("item_words") < SPAN
+    matched = F.when(short, F.col("whole")).otherwise(F.greatest("whole", F.size("united")))
     return (
         united.select("doc_id", "item_id", "item_words", matched.alias("matched_words"), passage.alias("passage"))
         .withColumn("share", F.col("matched_words") / F.col("item_words"))
-        .where((F.col("share") >= least_share) | F.col("passage"))
+        .where((F.col("share") >= F.when(short, 1.0).otherwise(least_share)) | F.col("passage"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("share", "matched_words", "item_words")).alias("best"))
         .select("doc_id", "item_id", "best.matched_words", "best.item_words", "best.share")

@@ -185,6 +185,12 @@ def test_leaks_with_any_half_of_the_words_replaced(spark):
     assert leaks(spark, docs, [" ".join(item) for item in items]) == expected
 
 
+def test_leaks_of_short_items_need_all_words_in_a_row(spark):
+    items = ["Who wrote it?", "Lisbon", "two plus", "這是一個問題。答案是什麼", "a b c d e f g", None, "!"]
+    docs = ["so who wrote it then", "who wrote of it", "in Lisbon, two and plus", "two plus", "這是一個問題，答案是什麼？", "a b c d x f g", "x a b c d e f g", ""]
+    assert leaks(spark, docs, items) == {(0, 0): 3, (2, 1): 1, (3, 2): 2, (4, 3): 2, (6, 4): 7}
+
+
 def test_mix_reaches_targets_in_whole_documents(spark):
     rng = random.Random(7)
     sources = {"a": 400, "b": 300, "É": 8, None: 300}
