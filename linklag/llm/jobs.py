@@ -7,6 +7,7 @@ Every job takes ``(spark, root)`` and reads whole tables from
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,7 +22,10 @@ from linklag.llm.main_text import extract_main_text
 from linklag.llm.mixing import mix_sources
 from linklag.llm.near_vectors import near_duplicate_vectors
 from linklag.llm.ngram_join import join_near_duplicates
+from linklag.llm.phrases import mine_phrases
+from linklag.llm.quality import score_quality
 from linklag.llm.tables import corpus_table
+from linklag.llm.token_alignment import align_tokenizers
 from linklag.llm.url_rules import judge_urls
 
 # The crawl's rules for hosts and paths.
@@ -104,3 +108,25 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90% of their distinct 3-word shingles."""
     return join_near_duplicates(corpus_table(spark, root, "documents"), width=3, percent=90)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of every language, among phrases that occur 100 times."""
+    return mine_phrases(corpus_table(spark, root, "documents"), longest=5, least=100, top=2000)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, by a model that never saw a quarter of the labels."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    scored = score_quality(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"), held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def tokenizer_links(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in every document.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that named by ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    documents = corpus_table(spark, root, "documents")
+    return align_tokenizers(documents, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
