@@ -1,14 +1,14 @@
 """Collocations: word sequences that occur together far more often than their parts suggest.
 
-The texts of each language are dealt out to shards of about a million words.
+The texts of each language are dealt out to shards of about half a million words.
 Every shard is indexed on its own (:mod:`linklag.llm.fm_index`) and lists its
 phrases with their counts and their neighbours; Spark adds the shards up.
 
 Most sequences of a corpus occur once, and none of them can matter. Before the
-shards are indexed, Spark therefore counts hashes of all word pairs, then of
-all triples made of frequent pairs, and marks the frequent ones in a filter of
+shards are indexed, Spark therefore counts hashes of all words, then of pairs of
+frequent words and of triples made of frequent pairs, and marks the frequent ones in a filter of
 fixed size. A filter may let rare phrases through, never hold frequent ones
-back: the counts decide in the end. With more frequent pairs than bits it
+back: the counts decide in the end. With more frequent runs than bits it
 saves less work and changes no result.
 """
 
@@ -30,10 +30,10 @@ from linklag.llm.tables import stored
 from linklag.llm.word_text import split_words
 
 # A shard is closed once it holds so many words and breaks.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 # A task holds at most so many words of unfinished shards, in all languages together.
 OPEN_WORDS = 4 * SHARD_WORDS
-# log2 of the bits in the filter of frequent pairs and triples (8 MB).
+# log2 of the bits in the filter of frequent words, pairs and triples (8 MB).
 FILTER_BITS = 26
 
 _SHARDS = "lang string, n_words bigint, words array<string>, text binary"
@@ -91,9 +91,8 @@ class _Shard:
         whole = np.ones(len(keys), bool)
         for k in range(width):
             whole &= self.text[k : k + len(keys)] > 0
-        if width > 2:
-            pairs, _ = self.grams(width - 1, frequent)
-            known = marked(frequent, pairs)
+        if width > 1:
+            known = marked(frequent, combine(self.hashes[self.text], width - 1))
             whole &= known[:-1] & known[1:]
         return keys, whole
 
@@ -147,7 +146,7 @@ def count_phrases(documents: DataFrame, longest: int = 5, least: int = 100) -> t
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     shards = stored(texts.mapInArrow(_encode, _SHARDS), "phrase-shards")
     frequent = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for width in (2, 3):
+    for width in (1, 2, 3):
         frequent = _mark_frequent(shards, width, frequent, least)
     known = shards.sparkSession.sparkContext.broadcast(frequent)
 
