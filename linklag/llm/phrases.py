@@ -5,8 +5,8 @@ Every shard is indexed on its own (:mod:`linklag.llm.fm_index`) and lists its
 phrases with their counts and their neighbours; Spark adds the shards up.
 
 Most sequences of a corpus occur once, and none of them can matter. Before the
-shards are indexed, Spark therefore counts hashes of all words, then of pairs of
-frequent words and of triples made of frequent pairs, and marks the frequent ones in a filter of
+shards are indexed, Spark therefore counts hashes of all word pairs, then of
+all triples made of frequent pairs, and marks the frequent ones in a filter of
 fixed size. A filter may let rare phrases through, never hold frequent ones
 back: the counts decide in the end. With more frequent runs than bits it
 saves less work and changes no result.
@@ -33,10 +33,13 @@ from linklag.llm.word_text import split_words
 SHARD_WORDS = 1 << 19
 # A task holds at most so many words of unfinished shards, in all languages together.
 OPEN_WORDS = 4 * SHARD_WORDS
-# log2 of the bits in the filter of frequent words, pairs and triples (8 MB).
+# log2 of the bits in the filter of frequent pairs and triples (8 MB).
 FILTER_BITS = 26
+# Hashes are counted by so many of their bits, which makes them cheaper to shuffle; those that
+# then fall together only let more through the filter.
+COUNTED_BITS = 40
 
-_SHARDS = "lang string, n_words bigint, words array<string>, text binary"
+_SHARDS = "lang string, n_words bigint, words array<string>, length bigint, text binary"
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,8 +55,9 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = coded.indices.to_numpy().astype(np.int32) + 1
         text = np.insert(ids, np.flatnonzero(~follows), 0)
         words = coded.dictionary.cast(pa.string())
-        columns = [[lang], [len(ids)], pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), [text.tobytes()]]
-        return pa.record_batch(columns, names=["lang", "n_words", "words", "text"])
+        packed = pa.compress(text.tobytes(), "zstd", asbytes=True)
+        columns = [[lang], [len(ids)], pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), [len(text)], [packed]]
+        return pa.record_batch(columns, names=["lang", "n_words", "words", "length", "text"])
 
     for batch in batches:
         langs = batch.column("lang")
@@ -77,7 +81,8 @@ class _Shard:
 
     def __init__(self, row: dict):
         self.lang, self.words = row["lang"], row["words"]
-        self.text = np.frombuffer(row["text"], np.int32).astype(np.int64)
+        text = pa.decompress(row["text"], 4 * row["length"], "zstd", asbytes=True)
+        self.text = np.frombuffer(text, np.int32).astype(np.int64)
         names = pa.array(["", *self.words], pa.large_string())
         data = np.frombuffer(b"\n".join(w.encode() for w in self.words), np.uint8)
         self.names = names
@@ -91,7 +96,7 @@ class _Shard:
         whole = np.ones(len(keys), bool)
         for k in range(width):
             whole &= self.text[k : k + len(keys)] > 0
-        if width > 1:
+        if width > 2:
             known = marked(frequent, combine(self.hashes[self.text], width - 1))
             whole &= known[:-1] & known[1:]
         return keys, whole
@@ -116,7 +121,7 @@ def _mark_frequent(shards: DataFrame, width: int, frequent: np.ndarray, least: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):
             keys, whole = shard.grams(width, known.value)
-            keys = np.sort(keys[whole])
+            keys = np.sort(keys[whole] & np.uint64((1 << COUNTED_BITS) - 1))
             if len(keys):
                 first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
                 times = np.diff(np.append(first, len(keys)))
@@ -146,7 +151,7 @@ def count_phrases(documents: DataFrame, longest: int = 5, least: int = 100) -> t
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     shards = stored(texts.mapInArrow(_encode, _SHARDS), "phrase-shards")
     frequent = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for width in (1, 2, 3):
+    for width in (2, 3):
         frequent = _mark_frequent(shards, width, frequent, least)
     known = shards.sparkSession.sparkContext.broadcast(frequent)
 
@@ -183,7 +188,7 @@ def count_phrases(documents: DataFrame, longest: int = 5, least: int = 100) -> t
                 sides = [shard.hashes[side].view(np.int64) for side in (found.left, found.right)]
                 yield pa.record_batch([[shard.lang] * len(phrase), phrase, found.count, *sides], names=names)
 
-    mined = shards.select("lang", "words", "text").mapInArrow(
+    mined = shards.select("lang", "words", "length", "text").mapInArrow(
         mine, "lang string, phrase string, times bigint, before bigint, after bigint"
     )
     sides = [f(side).alias(f"{side}_{name}") for side in ("before", "after") for name, f in (("low", F.min), ("high", F.max))]
