@@ -39,14 +39,14 @@ def publish_report(
 ) -> dict[str, str]:
     """Write the five report tables (and ``extra`` ones) and make them current together.
 
-    Nothing becomes current until every table is written; the manifest
+    Nothing becomes current until every table is written; the commit
     written last switches them all at once.
     """
     version = version or new_version()
     paths = write_report(store, tables, options, version)
     for name, df in (extra or {}).items():
         paths[name] = store.write(name, df, version)
-    return store.publish(paths, version)
+    return store.publish(paths)
 
 
 def write_report(store: TableStore, tables, options: Options = Options(), version: str | None = None) -> dict[str, str]:

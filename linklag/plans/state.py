@@ -42,7 +42,7 @@ def load_state_update(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "load-state"))
     version = new_version()
     path = store.write("table_dates", S.load_state_update(t.dump_listing, t.table_dates), version)
-    store.publish({"table_dates": path}, version)
+    store.publish({"table_dates": path})
     return store.read("table_dates")
 
 

@@ -44,7 +44,7 @@ def process_batch(store: TableStore, batch: DataFrame, batch_id: int, table: str
     DS.check_columns(columns.join(used, "path"), schema)
     rows = DS.typed_rows(DS.parse_inserts(lines, columns), schema)
     rows.write.mode("overwrite").parquet(f"{store.root}/rows/{version}")
-    store.publish({COLUMNS: columns_path}, version)
+    store.publish({COLUMNS: columns_path})
 
 
 def start_dump_stream(

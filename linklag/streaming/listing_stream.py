@@ -34,7 +34,7 @@ def _publish(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     path = f"{store.root}/tables/{TABLE}/{version}"
     # Overwriting the batch's own folder makes a replayed batch harmless.
     batch.write.mode("overwrite").parquet(path)
-    store.publish({TABLE: path}, version)
+    store.publish({TABLE: path})
 
 
 def start_listing_stream(
