@@ -63,8 +63,14 @@ def shingle_weights(documents: DataFrame, width: int) -> np.ndarray:
     return levels.ravel()
 
 
+def _kind(shingles: np.ndarray) -> int:
+    """A number that similar sets often share, made of two minimum hashes."""
+    lowest = [mix(shingles ^ np.uint64(k)).min(keepdims=True) for k in (1, 2)]
+    return mix(lowest[0] * np.uint64(3) + lowest[1]).view(np.int64)[0]
+
+
 def _signatures(width: int):
-    """Size, fingerprint and group of similar documents for the shingle set of every document."""
+    """Size, fingerprint and kind of the shingle set of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,8 +79,7 @@ def _signatures(width: int):
                 rows[i, 0] = len(shingles)
                 rows[i, 1:3] = np.frombuffer(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), np.int64)
                 if len(shingles):
-                    lowest = [mix(shingles ^ np.uint64(k)).min(keepdims=True) for k in (1, 2)]
-                    rows[i, 3] = mix(lowest[0] * np.uint64(3) + lowest[1]).view(np.int64)[0]
+                    rows[i, 3] = _kind(shingles)
             columns = [batch.column("doc_id"), *(pa.array(rows[:, k].copy()) for k in range(4))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "print", "check", "alike"])
 
@@ -91,7 +96,7 @@ def _rarest(width: int, percent: int, levels, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = levels.value.astype(np.uint64) << np.uint64(56)
         for batch in _among(wanted, batches):
-            ids, tokens, held = [], [], 0
+            ids, tokens, kinds, held = [], [], [], 0
             for i, shingles in shingle_sets(batch.column("text"), width):
                 n = len(shingles)
                 if n:
@@ -99,12 +104,12 @@ def _rarest(width: int, percent: int, levels, wanted):
                     take = n - -(-percent * n // 100) + SHARED + n // SHARED_PER
                     tokens.append(shingles[np.argpartition(ranked, take - 1)[:take]].view(np.int64))
                     ids.append(np.full(take, batch.column("doc_id")[i].as_py()))
+                    kinds.append(np.full(take, _kind(shingles)))
                     held += take
                 if held > 1 << 16 or (held and i == batch.num_rows - 1):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(ids)), pa.array(np.concatenate(tokens))], ["doc_id", "token"]
-                    )
-                    ids, tokens, held = [], [], 0
+                    columns = [pa.array(np.concatenate(column)) for column in (ids, tokens, kinds)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "kind"])
+                    ids, tokens, kinds, held = [], [], [], 0
 
     return run
 
@@ -215,7 +220,8 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     ``doc_id`` link with nothing and have no component.
 
     1. Documents with equal sets become one.
-    2. Similar documents (by two minimum hashes) form groups of bounded size.
+    2. Similar documents (by two minimum hashes, and by those of the documents
+       that they share rare shingles with) form groups of bounded size.
        Where they fill several groups, one of them is sent to all these groups
        first. Most of a large crowd of near copies is then known to be linked,
        and linked documents never look for each other again.
@@ -238,6 +244,15 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     firsts = filled.groupBy("print", "check").agg(
         F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("alike").alias("alike")
     )
+    placed = documents.where("doc_id is not null").withColumn("place", F.expr(PLACE))
+    chosen = _bitmap(firsts.select(F.col("rep").alias("doc_id")))
+    tokens = placed.mapInArrow(_rarest(width, percent, levels, chosen), "doc_id bigint, token bigint, kind bigint")
+    holders = Window.partitionBy("token")
+    tokens = tokens.withColumn("holders", F.count(F.lit(1)).over(holders)).withColumn("kind", F.min("kind").over(holders))
+    tokens = stored(tokens.where("holders > 1").drop("holders"), "tokens")
+    # Near copies of one text can be of many kinds; the least kind among those they share shingles with is mostly one.
+    shared = tokens.groupBy(F.col("doc_id").alias("rep")).agg(F.min("kind").alias("kind"))
+    firsts = firsts.join(shared, "rep", "left").withColumn("alike", F.coalesce("kind", "alike")).drop("kind")
     crowds = firsts.groupBy("alike").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"), F.min("rep").alias("hub"))
     part = F.pmod(F.xxhash64("rep"), F.col("parts"))
     unlike = firsts.join(crowds, "alike").select(
@@ -246,7 +261,6 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     # A repeated doc_id with several texts is in one group.
     unlike = unlike.groupBy("doc_id").agg(F.max("n").alias("n"), F.min(F.struct("grp", "hub")).alias("place"))
     unlike = stored(unlike.select("doc_id", "n", "place.*"), "groups")
-    placed = documents.where("doc_id is not null").withColumn("place", F.expr(PLACE))
 
     def compared(visits: DataFrame) -> DataFrame:
         """Links ``a, b`` found in the groups of ``visits(doc_id, grp, asks)``: members, and queries where ``asks``."""
@@ -268,9 +282,7 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
         "doc_id", "n", "grp", F.col("hub").isNotNull().alias("crowded"), F.coalesce("component", "doc_id").alias("class")
     )
 
-    entries = placed.mapInArrow(_rarest(width, percent, levels, _bitmap(unlike)), "doc_id bigint, token bigint")
-    entries = entries.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("token")))
-    entries = stored(entries.where("holders > 1").drop("holders").join(classes, "doc_id"), "matrix")
+    entries = stored(tokens.select("doc_id", "token").join(classes, "doc_id"), "matrix")
     # Shingles that only linked documents hold lead to nothing new.
     open_tokens = entries.groupBy("token").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
     matrix = entries.groupBy("token", F.col("grp").alias("asked")).agg(

@@ -267,3 +267,29 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert 0.5 < got[3]["score"] < 0.8 and got[6]["lang_pred"] in letters
     untrained = identify_languages(frame(spark, new), LanguageModel.train(frame(spark, [])))
     assert {r["lang_pred"] for r in untrained.collect()} == {"und"}
+
+
+def test_a_crowd_of_near_copies_asks_in_proportion(spark, monkeypatch):
+    """Near copies of one text form few full groups, and those that link through one of them ask nothing more."""
+    asked = []
+
+    def counted(df, purpose):
+        kept = original(df, purpose)
+        if purpose == "queries":
+            asked.append(kept.count())
+        return kept
+
+    original = ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 1 << 13)
+    rng = random.Random(9)
+    base = words(rng, 120).split()
+    for size in (150, 300):
+        crowd = []
+        for i in range(size):
+            near = list(base)
+            for at in rng.sample(range(120), 1):
+                near[at] = words(rng, 1)
+            crowd.append((i, " ".join(near), None, None))
+        join_near_duplicates(frame(spark, crowd), 3, 90).count()
+    assert asked[1] <= 2.5 * max(asked[0], 150)
