@@ -250,9 +250,12 @@ def join_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     holders = Window.partitionBy("token")
     tokens = tokens.withColumn("holders", F.count(F.lit(1)).over(holders)).withColumn("kind", F.min("kind").over(holders))
     tokens = stored(tokens.where("holders > 1").drop("holders"), "tokens")
-    # Near copies of one text can be of many kinds; the least kind among those they share shingles with is mostly one.
-    shared = tokens.groupBy(F.col("doc_id").alias("rep")).agg(F.min("kind").alias("kind"))
-    firsts = firsts.join(shared, "rep", "left").withColumn("alike", F.coalesce("kind", "alike")).drop("kind")
+    # Near copies of one text can be of many kinds, but the least kind that holds a shingle is the same for most
+    # shingles they share. Texts that merely share a few keep their own.
+    shared = tokens.groupBy(F.col("doc_id").alias("rep"), "kind").agg(F.count(F.lit(1)).alias("shared"))
+    shared = shared.groupBy("rep").agg(F.max(F.struct("shared", "kind")).alias("most"))
+    enough = F.col("most.shared") > SHARED + F.floor(F.col("n") / SHARED_PER)
+    firsts = firsts.join(shared, "rep", "left").withColumn("alike", F.when(enough, F.col("most.kind")).otherwise(F.col("alike")))
     crowds = firsts.groupBy("alike").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"), F.min("rep").alias("hub"))
     part = F.pmod(F.xxhash64("rep"), F.col("parts"))
     unlike = firsts.join(crowds, "alike").select(
