@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
+# Only right after "=" does a quote open a value; elsewhere it is a character like any other.
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+(?:>|\Z)
-    | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>
     | </?[a-zA-Z][^>]*+(?:>|\Z)""",
     re.S | re.X,
 )
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _MAIN = re.compile(r"\bdata-main\b", re.I)
 _TOKEN = re.compile(r"[a-z]+")
 # Elements whose content is no text of the page.
@@ -30,26 +33,33 @@ _SCOPES = frozenset("article aside body div dl footer form header main nav ol se
 
 
 class Element(NamedTuple):
+    """An open element with what it takes over from those around it."""
+
     name: str
-    marks: tuple[str, ...]  # words of its class, id and role
+    traits: frozenset[str]  # of the element and all around it
+    linked: bool  # inside a link
     main: bool  # labelled as main text
 
 
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
-    path: tuple[Element, ...]
+    inside: Element
 
 
-def leaf_blocks(page: str) -> list[Block]:
-    """The page's pieces of text between block-level tags, in page order, with their ancestors.
+def leaf_blocks(page: str, traits: Callable[[str, list[str]], Iterable[str]] = lambda name, marks: ()) -> list[Block]:
+    """The page's pieces of text between block-level tags, in page order, with the element they stand in.
 
     Character references are decoded and white space becomes single spaces.
     Comments, scripts, styles and the like are left out, also when a cut page
-    never closes them.
+    never closes them. ``traits`` describes an element by its name and the
+    words of its class, id and role; blocks see the traits of all elements
+    around them. Elements that add none share one set, so memory grows with the
+    page, however deep it nests, if ``traits`` draws on a fixed vocabulary.
     """
     blocks: list[Block] = []
-    stack: list[Element] = []
+    stack = [Element("", frozenset(), False, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
 
@@ -57,13 +67,16 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, tuple(stack)))
+            blocks.append(Block(text, linked, stack[-1]))
         parts.clear()
         linked = 0
 
-    def close(names: tuple[str, ...], scoped: bool) -> None:
-        for i in range(len(stack) - 1, -1, -1):
+    def close(names: list[str], scoped: bool) -> None:
+        if not any(opened[name] for name in names):
+            return
+        for i in range(len(stack) - 1, 0, -1):
             if stack[i].name in names:
+                opened.subtract(e.name for e in stack[i:])
                 del stack[i:]
                 return
             if scoped and stack[i].name in _SCOPES:
@@ -74,7 +87,7 @@ def leaf_blocks(page: str) -> list[Block]:
         text = page[at : found.start() if found else len(page)]
         if text:
             parts.append(text)
-            if any(e.name == "a" for e in stack):
+            if stack[-1].linked:
                 linked += len(text)
         if not found:
             break
@@ -87,15 +100,19 @@ def leaf_blocks(page: str) -> list[Block]:
         elif name == "br":
             parts.append(" ")
         if found["end"]:
-            close((name,), False)
+            close([name], False)
         elif name in _HIDDEN:
             end = _HIDDEN_ENDS[name].search(page, at)
             at = end.end() if end else len(page)
         elif name not in _VOID:
             if name in _CLOSES:
-                close(tuple(_CLOSES[name].split()), True)
-            attrs = found["attrs"]
-            marks = tuple(w for m in _MARKS.findall(attrs) for w in _TOKEN.findall(m.lower())) if attrs else ()
-            stack.append(Element(name, marks, bool(attrs and _MAIN.search(attrs))))
+                close(_CLOSES[name].split(), True)
+            attrs, around = found["attrs"], stack[-1]
+            marks = [w for m in _MARKS.findall(attrs) for w in _TOKEN.findall(m.lower())] if attrs else []
+            added = around.traits.union(traits(name, marks))
+            shared = around.traits if len(added) == len(around.traits) else added
+            main = around.main or bool(attrs and _MAIN.search(attrs))
+            stack.append(Element(name, shared, around.linked or name == "a", main))
+            opened[name] += 1
     finish()
     return blocks

@@ -24,12 +24,15 @@ for _kind, _names in MARKS.items():
         _KINDS.setdefault(_word, set()).add(_kind)
 
 
+def element_features(name: str, marks: list[str]) -> list[str]:
+    """What the model sees of an element around a block: its tag and the words of its class, id and role."""
+    return [f"in {name}", *(f"mark {m}" for m in marks), *(f"kind {kind}" for m in marks for kind in _KINDS.get(m, ()))]
+
+
 def block_features(block: Block) -> list[str]:
-    """What the model sees of a block: its ancestors' tags and marks, and the shape of its text."""
-    text, names = block.text, [e.name for e in block.path]
-    found = {f"in {name}" for name in names} | {f"mark {m}" for e in block.path for m in e.marks}
-    found |= {f"kind {kind}" for e in block.path for m in e.marks for kind in _KINDS.get(m, ())}
-    found |= {f"leaf {names[-1] if names else ''}", f"words {min(7, len(text.split()).bit_length())}"}
+    """What the model sees of a block: the elements around it and the shape of its text."""
+    text = block.text
+    found = {*block.inside.traits, f"leaf {block.inside.name}", f"words {min(7, len(text.split()).bit_length())}"}
     found.add(f"linked {min(3, 4 * block.linked // max(1, len(text)))}")
     found.add(f"ends {text[-1] if text[-1] in '.!?:' else ''}")
     if "©" in text:
@@ -51,7 +54,7 @@ class MainTextModel:
         All pages take part in every pass, side by side: the forward and
         backward sums run over the blocks' places. Adam takes the steps.
         """
-        parsed = [blocks for blocks in map(leaf_blocks, pages) if blocks]
+        parsed = [blocks for page in pages if (blocks := leaf_blocks(page, element_features))]
         features = [[block_features(b) for b in blocks] for blocks in parsed]
         index = {f: i for i, f in enumerate(sorted({f for page in features for b in page for f in b}))}
         rows, longest = len(parsed), max(map(len, parsed))
@@ -61,7 +64,7 @@ class MainTextModel:
         for r, blocks in enumerate(parsed):
             for t, block in enumerate(blocks):
                 x[r, t, [index[f] for f in features[r][t]]] = 1
-                y[r, t], here[r, t] = any(e.main for e in block.path), True
+                y[r, t], here[r, t] = block.inside.main, True
         flat = x[here]
         truth = np.eye(2)[y] * here[..., None]
         pairs = here[:, 1:] & here[:, :-1]
@@ -92,6 +95,11 @@ class MainTextModel:
         return cls({f: (float(w[i, 0]), float(w[i, 1])) for f, i in index.items()}, steps.tolist())
 
 
+def page_blocks(weights: dict[str, tuple[float, float]], page: str) -> list[Block]:
+    """The page's blocks with those features of the elements around them that the model weighs."""
+    return leaf_blocks(page, lambda name, marks: [f for f in element_features(name, marks) if f in weights])
+
+
 def main_blocks(weights: dict[str, tuple[float, float]], steps: list[list[float]], blocks: list[Block]) -> list[Block]:
     """The blocks of main text on the likeliest path of labels (Viterbi); unseen features weigh nothing."""
     best, came = (0.0, 0.0), []
@@ -129,7 +137,10 @@ def extract_main_text(pages: DataFrame, model: MainTextModel | None = None) -> D
     @F.pandas_udf("string")
     def main_text(htmls: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in htmls:
-            yield part.map(lambda page: "\n\n".join(b.text for b in main_blocks(*shared.value, leaf_blocks(page))))
+            weights, steps = shared.value
+            yield part.map(
+                lambda page: "\n\n".join(b.text for b in main_blocks(weights, steps, page_blocks(weights, page)))
+            )
 
     text = main_text(F.coalesce("html", F.lit("")))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

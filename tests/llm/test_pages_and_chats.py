@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from linklag.llm import chat
 from linklag.llm.html_blocks import leaf_blocks
 from linklag.llm.labelled_pages import labelled_pages
-from linklag.llm.main_text import MainTextModel, extract_main_text, main_blocks
+from linklag.llm.main_text import MainTextModel, block_features, extract_main_text, main_blocks, page_blocks
 from linklag.llm.near_vectors import near_duplicate_vectors
 from linklag.llm.token_counts import count_document_tokens
 from linklag.llm.url_rules import judge_urls
@@ -25,9 +26,9 @@ def page_model():
 def test_main_text_on_held_out_pages(page_model):
     right = total = 0
     for page in labelled_pages(150, seed=77):
-        blocks = leaf_blocks(page)
+        blocks = page_blocks(page_model.weights, page)
         kept = set(map(id, main_blocks(page_model.weights, page_model.steps, blocks)))
-        right += sum((id(b) in kept) == any(e.main for e in b.path) for b in blocks)
+        right += sum((id(b) in kept) == b.inside.main for b in blocks)
         total += len(blocks)
     assert right / total > 0.98
 
@@ -46,6 +47,46 @@ def test_main_text_of_odd_pages(spark, page_model):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_a_quote_opens_a_value_only_after_the_equals_sign():
+    # Made up: quotes inside unquoted values and between attributes.
+    page = (
+        "<p title=it's>First words here.</p><p>Second part.</p><p>It's the third.</p><p ' \">Fourth.</p>"
+        "<p title = 'a > b' class=\"x>y\">Fifth.</p><p title=>Sixth.</p><p title='>Last."
+    )
+    texts = [b.text for b in leaf_blocks(page)]
+    assert texts == ["First words here.", "Second part.", "It's the third.", "Fourth.", "Fifth.", "Sixth.", "Last."]
+
+
+def test_deep_pages_need_memory_in_proportion(page_model):
+    """Elements that are never closed, each with words of its own, and stray end tags."""
+
+    def peak(depth):
+        page = "".join(f"<div class='c{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}'><font>text {i}</b>" for i in range(depth))
+        tracemalloc.start()
+        assert len(page_blocks(page_model.weights, page)) == depth
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found
+
+    assert peak(25_000) < 3 * peak(12_500)
+
+
+def test_the_best_of_all_label_paths_is_found(page_model):
+    rng = random.Random(3)
+    for page in labelled_pages(20, seed=5):
+        blocks = page_blocks(page_model.weights, page)
+        blocks = rng.sample(blocks, min(9, len(blocks)))
+        scores = [[sum(page_model.weights.get(f, (0, 0))[y] for f in block_features(b)) for y in (0, 1)] for b in blocks]
+
+        def total(path):
+            steps = sum(page_model.steps[a][b] for a, b in itertools.pairwise(path))
+            return steps + sum(s[y] for s, y in zip(scores, path))
+
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=total)
+        kept = main_blocks(page_model.weights, page_model.steps, blocks)
+        assert kept == [b for b, y in zip(blocks, best) if y]
+
+
 def test_longest_rule_decides(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("block", "a.com/x/y/")]
     expected = {
