@@ -37,8 +37,25 @@ def _seeds(hashed: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     return windows.select("*", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _places_by_chance(items: DataFrame, documents: DataFrame) -> DataFrame:
+    """``item_id_text, by_chance`` for items of fewer than ``SPAN`` words.
+
+    ``by_chance`` is how often the item would stand in the documents if their
+    words came in random order: about 1 or more for common words and phrases.
+    """
+    words = items.where(F.size("hashes") < SPAN).select("item_id_text", "hashes").distinct()
+    words = words.select("item_id_text", F.explode("hashes").alias("word"))
+    if words.isEmpty():
+        return words.select("item_id_text", F.lit(0.0).alias("by_chance"))
+    spoken = _hashed(documents, "doc_id").select(F.explode("hashes").alias("word"))
+    counts = stored(spoken.groupBy("word").agg(F.count(F.lit(1)).alias("times")), "word-counts")
+    total = float(counts.agg(F.sum("times")).first()[0] or 1)
+    chance = F.exp(F.sum(F.log(F.col("times") / total))) * total
+    return words.join(counts, "word").groupBy("item_id_text").agg(chance.alias("by_chance"))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """``doc_id, item_id, matched_words, item_words, share``: one row per document and item it holds.
+    """``doc_id, item_id, matched_words, item_words, share, by_chance``: one row per document and item it holds.
 
     Takes ``documents(doc_id, text)`` and ``benchmark(item_id, text)``. Words
     are compared in lower case without punctuation. Wherever a mask's words
@@ -49,7 +66,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     length. The document holds the item if at least ``least_share`` of its
     words agree, or ``PASSAGE`` words of a stretch in which that share agrees.
 
-    Of items of fewer than ``SPAN`` words, all words must agree in a row. Texts
+    Of items of fewer than ``SPAN`` words, all words must agree in a row. Such a
+    short item may be a common word or phrase: ``by_chance`` tells how often it
+    would stand in the documents if their words came in random order, and is
+    null for longer items. Where it is 1 or more, the match proves nothing. Texts
     without words match nothing. Rows that repeat an id count as texts of their
     own and give one result row, the best match; rows without an id give none.
     """
@@ -95,10 +115,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     short = F.col("item_words") < SPAN
     matched = F.when(short, F.col("whole")).otherwise(F.greatest("whole", F.size("united")))
     return (
-        united.select("doc_id", "item_id", "item_words", matched.alias("matched_words"), passage.alias("passage"))
+        united.join(_places_by_chance(items, documents), "item_id_text", "left")
+        .select("doc_id", "item_id", "item_words", "by_chance", matched.alias("matched_words"), passage.alias("passage"))
         .withColumn("share", F.col("matched_words") / F.col("item_words"))
         .where((F.col("share") >= F.when(short, 1.0).otherwise(least_share)) | F.col("passage"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("share", "matched_words", "item_words")).alias("best"))
-        .select("doc_id", "item_id", "best.matched_words", "best.item_words", "best.share")
+        .agg(F.max(F.struct("share", "matched_words", "item_words", "by_chance")).alias("best"))
+        .select("doc_id", "item_id", "best.matched_words", "best.item_words", "best.share", "best.by_chance")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linklag.llm.running import ROWS_PER_BUCKET, running_total
 from linklag.llm.tables import stored
+from linklag.operators.ranking import global_row_number
 
 # Bins of one histogram of a cut; a cut refines the bin that holds the median.
 BINS = 2048
@@ -17,10 +18,13 @@ SLACK = 0.01
 DIMENSIONS = ("length", "language", "origin")
 
 
-def _text_code(column: Column) -> Column:
-    """The first six bytes of a text as a number in the same order; -1 for null."""
-    padded = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(padded, 16, 10).cast("long"), F.lit(-1)).cast("double")
+def _ranked(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """``rows`` with the place of ``column`` among its distinct values as a number in place of it; -1 for null."""
+    values = rows.select(F.col(column).alias("_value")).where("_value is not null").distinct()
+    places = global_row_number(values, ["_value"], "_place")
+    return rows.join(places, F.col(column) == F.col("_value"), "left").select(
+        *(c for c in rows.columns if c != column), F.coalesce("_place", F.lit(-1)).cast("double").alias(rank)
+    )
 
 
 def document_points(documents: DataFrame) -> DataFrame:
@@ -34,9 +38,10 @@ def document_points(documents: DataFrame) -> DataFrame:
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"),
         F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"),
-        _text_code(F.col("lang")).alias("_language"),
-        _text_code(F.col("source")).alias("_origin"),
+        "lang",
+        "source",
     )
+    base = _ranked(_ranked(base, "lang", "_language"), "source", "_origin")
     places = base.groupBy("text_key").agg(F.min("_language").alias("language"), F.min("_origin").alias("origin"))
     return (
         base.join(places, "text_key")

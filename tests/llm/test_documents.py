@@ -191,6 +191,17 @@ def test_leaks_of_short_items_need_all_words_in_a_row(spark):
     assert leaks(spark, docs, items) == {(0, 0): 3, (2, 1): 1, (3, 2): 2, (4, 3): 2, (6, 4): 7}
 
 
+def test_documents_with_a_common_word_of_the_benchmark_stay(spark, tmp_path):
+    rng = random.Random(37)
+    question = "who first crossed it alone"
+    texts = [f"{words(rng, 40)} lisbon {words(rng, 40)}" for _ in range(20)] + [f"{words(rng, 40)} {question}", None]
+    items = [(0, "Lisbon"), (1, f"{question}?"), (2, words(rng, 30)), (3, None)]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [*range(20), 21]
+
+
 def test_mix_reaches_targets_in_whole_documents(spark):
     rng = random.Random(7)
     sources = {"a": 400, "b": 300, "É": 8, None: 300}
@@ -246,6 +257,13 @@ def test_shards_balance_bytes_and_keep_copies_together(spark):
     assert all(len(s) == 1 for s in placed.values())
 
 
+def test_shards_part_sources_that_begin_alike(spark):
+    """Texts of one length and language can only be cut by source."""
+    rows = [(i, f"{i:06}", "en", f"source-{i % 4}") for i in range(800)]
+    got = shard_by_metadata(frame(spark, rows), shards=4).collect()
+    assert sorted({(r["doc_id"] % 4, r["shard"]) for r in got}) == [(i, i) for i in range(4)]
+
+
 def test_shards_split_a_group_of_copies_too_large_for_one(spark):
     got = shard_by_metadata(frame(spark, [(i, "same text", "en", "s") for i in range(800)]), shards=4)
     assert [r["count"] for r in got.groupBy("shard").count().collect()] == pytest.approx([200] * 4, abs=8)
