@@ -48,8 +48,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
-    leaks = stored(find_leaks(docs, corpus_table(spark, root, "benchmark")).select("doc_id").distinct(), "leaks")
+    """Drop documents that hold benchmark items; a word or phrase as common as chance makes it is no proof."""
+    leaks = find_leaks(docs, corpus_table(spark, root, "benchmark")).where("by_chance is null or by_chance < 1")
+    leaks = stored(leaks.select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
 
 
