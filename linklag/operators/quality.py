@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linklag.functions.dates import parse_stamp, parse_touched, stamp_problem
 from linklag.operators.links import distinct_links
+from linklag.session import spread
 
 TARGET = ["pl_namespace", "pl_title"]
 
@@ -192,7 +193,8 @@ def link_namespace_mismatch(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
 def duplicate_link_rows(pagelinks: DataFrame) -> DataFrame:
     """Link rows occurring more than once, with their number of copies."""
     return (
-        pagelinks.groupBy("pl_from", "pl_namespace", "pl_title", "pl_from_namespace")
+        spread(pagelinks, "pl_from", *TARGET)
+        .groupBy("pl_from", "pl_namespace", "pl_title", "pl_from_namespace")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
