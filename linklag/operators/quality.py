@@ -159,10 +159,12 @@ def shared_titles(page: DataFrame) -> DataFrame:
 
 def links_to_redirects(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """Distinct links that resolve to a redirect page, with that page's id."""
-    links = pagelinks.select("pl_from", *TARGET).distinct()
     redirects = _page_keys(page).where(F.col("page_is_redirect") == 1).select(
         *TARGET, F.col("page_id").alias("redirect_page_id")
     )
+    # Few links land on redirects: copies are removed from these alone.
+    landing = pagelinks.select("pl_from", *TARGET).join(redirects, TARGET, "left_semi")
+    links = spread(landing, "pl_from", *TARGET).distinct()
     return links.join(redirects, TARGET).select("pl_from", *TARGET, "redirect_page_id")
 
 
