@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linklag.session import spread
 from linklag.sources import dumps as DS
 
 
@@ -65,8 +66,7 @@ def category_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def membership_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct (cl_from, cl_to) pairs present on exactly one side."""
-    o = old.select("cl_from", "cl_to").distinct()
-    n = new.select("cl_from", "cl_to").distinct()
-    added = n.join(o, ["cl_from", "cl_to"], "left_anti").withColumn("change", F.lit("added"))
-    removed = o.join(n, ["cl_from", "cl_to"], "left_anti").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    sides = [side.select("cl_from", "cl_to", F.lit(change).alias("change")) for side, change in ((new, "added"), (old, "removed"))]
+    both = spread(sides[0].unionByName(sides[1]), "cl_from", "cl_to")
+    found = both.groupBy("cl_from", "cl_to").agg(F.min("change").alias("change"), F.max("change").alias("_other"))
+    return found.where(F.col("change") == F.col("_other")).drop("_other")
