@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklag.operators.graph import breadth_first
-from linklag.session import checkpoint_root
+from linklag.session import checkpoint_root, spread
 
 
 def filings(category: DataFrame, subcatlinks: DataFrame) -> DataFrame:
@@ -47,12 +47,16 @@ def ancestors(filed: DataFrame) -> DataFrame:
     reach = 1
     while True:
         upper = known.select(F.col("child").alias("via"), F.col("parent").alias("top"), F.col("steps").alias("more"))
-        found = (
+        longer = (
             known.where(F.col("steps") == reach)
             .join(upper, F.col("parent") == F.col("via"))
             .where(F.col("child") != F.col("top"))
-            .groupBy("child", F.col("top").alias("parent"))
-            .agg(F.min(F.col("steps") + F.col("more")).alias("steps"))
+            .select("child", F.col("top").alias("parent"), (F.col("steps") + F.col("more")).alias("steps"))
+        )
+        found = (
+            spread(longer, "child", "parent")
+            .groupBy("child", "parent")
+            .agg(F.min("steps").alias("steps"))
             .join(known.select("child", "parent"), ["child", "parent"], "left_anti")
             .checkpoint()
         )
@@ -73,8 +77,7 @@ def tree_pages(category: DataFrame, categorylinks: DataFrame, subcatlinks: DataF
     above = ancestors(filings(category, subcatlinks))
     titles = category.select("cat_id", F.col("cat_title").alias("cl_to"))
     members = (
-        categorylinks.where(F.col("cl_type") == "page")
-        .select("cl_from", "cl_to")
+        spread(categorylinks.where(F.col("cl_type") == "page").select("cl_from", "cl_to"), "cl_from", "cl_to")
         .distinct()
         .join(titles, "cl_to")
         .select("cl_from", "cat_id")
@@ -90,7 +93,7 @@ def tree_pages(category: DataFrame, categorylinks: DataFrame, subcatlinks: DataF
     )
     filed = members.join(alike.select("cl_from", "pages"), "cl_from")
     lifted = filed.join(above, F.col("cat_id") == F.col("child")).select("cl_from", F.col("parent").alias("cat_id"), "pages")
-    in_tree = filed.select("cl_from", "cat_id", "pages").unionByName(lifted).distinct()
+    in_tree = spread(filed.select("cl_from", "cat_id", "pages").unionByName(lifted), "cl_from", "cat_id").distinct()
     own = members.groupBy("cat_id").agg(F.count(F.lit(1)).alias("own_pages"))
     beneath = above.groupBy(F.col("parent").alias("cat_id")).agg(F.count(F.lit(1)).alias("subcategories"))
     total = in_tree.groupBy("cat_id").agg(F.sum("pages").alias("tree_pages"))
