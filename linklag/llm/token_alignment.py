@@ -32,6 +32,8 @@ from linklag.llm.tokenizers import ByteLevelTokenizer, PieceTokenizer
 
 # Texts are aligned in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 22
+# They are encoded in slices of about this many bytes, as that step needs many times the memory of its text.
+SLICE_BYTES = 1 << 20
 # A lane of the lockstep covers about this many bytes.
 LANE_BYTES = 1 << 10
 
@@ -156,13 +158,13 @@ def align_texts(texts: pa.Array, coder_a: ByteLevelTokenizer, coder_b: PieceToke
     return Aligned(ids_a, ids_b, cut_a, cut_b, text)
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts have about :data:`BLOCK_BYTES` bytes."""
+def _blocks(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts have about ``size`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
     total = np.append(0, np.cumsum(sizes, dtype=np.int64))
     row = 0
     while row < batch.num_rows:
-        end = max(row + 1, int(np.searchsorted(total, total[row] + BLOCK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(total, total[row] + size, "right")) - 1)
         end = min(end, batch.num_rows)
         yield batch.slice(row, end - row)
         row = end
@@ -174,6 +176,26 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
+def align_rows(
+    rows: pa.RecordBatch, coder_a: ByteLevelTokenizer, coder_b: PieceTokenizer
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Links of all ``text`` of ``rows``, the row of each link, four counts for every row, and digests.
+
+    The counts are A tokens, B tokens, groups and links.
+    """
+    links, owners, counts, digests = [], [], [], []
+    for part in _blocks(rows, SLICE_BYTES):
+        n = part.num_rows
+        found = align_texts(part.column("text"), coder_a, coder_b)
+        pairs, text = found.links()
+        links.append(pairs)
+        owners.append(text + len(digests))
+        many_a, many_b = found.sizes
+        counts.append([np.bincount(found.text, w, n).astype(np.int64) for w in (many_a, many_b, None, many_a * many_b)])
+        digests += found.digests(n)
+    return np.concatenate(links), np.concatenate(owners), np.concatenate(counts, axis=1), digests
+
+
 def align_tokenizers(documents: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
     """Align byte-level tokens (A) with sentencepiece tokens (B) of every document's text.
 
@@ -214,24 +236,20 @@ def align_tokenizers(documents: DataFrame, byte_vocabulary: str, piece_model: st
         coders = ByteLevelTokenizer(vocabularies.value[0]), PieceTokenizer(vocabularies.value[1])
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows in _blocks(batch):
-                n = rows.num_rows
-                found = align_texts(rows.column("text"), *coders)
-                links, text = found.links()
+            for rows in _blocks(batch, BLOCK_BYTES):
+                links, text, per_text, digests = align_rows(rows, *coders)
                 pairs, place = np.unique(links, return_inverse=True)
                 # Each document's distinct pairs, and its number of links of each.
                 held, times = _runs(np.sort(text << 32 | place))
                 place, text = held & 0xFFFFFFFF, held >> 32
-                many_a, many_b = found.sizes
-                per_text = [np.bincount(found.text, w, n).astype(np.int64) for w in (many_a, many_b, None, many_a * many_b)]
-                numbers = np.stack([np.bincount(text, minlength=n), *per_text]).astype(np.int64)
+                numbers = np.stack([np.bincount(text, minlength=rows.num_rows), *per_text]).astype(np.int64)
                 # Steps from one pair to the next are small numbers, which pack well.
                 packed = pa.compress(np.append(np.diff(place, prepend=0), times).astype(np.int32).tobytes(), codec, asbytes=True)
                 columns = [
                     [block],
                     [rows.column("doc_id").to_pylist()],
                     [numbers.ravel()],
-                    [found.digests(n)],
+                    [digests],
                     [pairs],
                     [np.bincount(place, minlength=len(pairs))],
                     [packed],

@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from linklag.llm import token_alignment
 from linklag.llm.token_alignment import align_tokenizers
+from linklag.llm.tokenizers import ByteLevelTokenizer, PieceTokenizer
 
 BYTES, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
@@ -88,3 +91,24 @@ def test_equal_in_small_blocks_and_lanes(spark, rows, monkeypatch):
 def test_tables_without_tokens(spark):
     assert aligned(spark, []) == []
     assert aligned(spark, [(1, None), (2, "")]) == [(1, 0, 0, 0, 0, 0, 0, ""), (2, 0, 0, 0, 0, 0, 0, "")]
+
+
+def test_slices_of_a_block_give_the_same_links_in_less_memory(monkeypatch):
+    with open(BYTES, "rb") as a, open(PIECES, "rb") as b:
+        coders = ByteLevelTokenizer(a.read()), PieceTokenizer(b.read())
+    rng = random.Random(3)
+    texts = [None, *(" ".join(rng.choices(["word", "other", "naïve", "x1"], k=2000)) for _ in range(300)), ""]
+    rows = pa.record_batch({"text": texts})
+
+    def run(size):
+        monkeypatch.setattr(token_alignment, "SLICE_BYTES", size)
+        tracemalloc.start()
+        found = token_alignment.align_rows(rows, *coders)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return [list(part) if isinstance(part, list) else part.tolist() for part in found], peak
+
+    kept = token_alignment.SLICE_BYTES
+    (whole, much), (sliced, little) = run(1 << 30), run(kept)
+    assert sliced == whole
+    assert little < much / 2
