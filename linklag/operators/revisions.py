@@ -6,12 +6,13 @@ revisions date the text itself, and give its past.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklag.functions.dates import parse_touched
 from linklag.operators import pages as P
 from linklag.operators.outdatedness import analyse
+from linklag.session import checkpoint_root, spread
 
 
 def dated_revisions(revision: DataFrame) -> DataFrame:
@@ -36,6 +37,11 @@ def revision_lag(tables) -> DataFrame:
     )
 
 
+def _month(date: Column | str) -> Column:
+    """The month of a date, counted from year 0."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
 def category_lag_history(tables, k: int = 10) -> DataFrame:
     """The lag of each top category's pages at the end of every month with a revision.
 
@@ -45,27 +51,47 @@ def category_lag_history(tables, k: int = 10) -> DataFrame:
     gaps are found for those months alone and hold until the next such month;
     they are spread over the months between only after pages with the same
     span have been added up.
+
+    A link carries the months of its title as one array until all links of a page
+    are together. So the task that holds the most linked title only copies arrays.
     """
     member_of = P.memberships(tables.categorylinks, P.top_categories(tables.category, k), k).select(
         "page_id", "category_id"
     )
     members = tables.page.select("page_id", "page_title").join(member_of.select("page_id").distinct(), "page_id")
-    revised = dated_revisions(tables.revision).withColumn("month", F.year("revised") * 12 + F.month("revised") - 1)
-    months = revised.select("month").distinct()
+    revision = tables.revision.select(F.col("rev_page").alias("page_id"), F.substring("rev_timestamp", 1, 8).alias("stamp"))
+    checkpoint_root(tables.revision.sparkSession)
+    # Each day is parsed once; there are no more of them than the calendar has.
+    days = (
+        revision.select("stamp")
+        .distinct()
+        .withColumn("revised", parse_touched("stamp"))
+        .where(F.col("revised").isNotNull())
+        .withColumn("month", _month("revised"))
+        .checkpoint()
+    )
+    months = days.select("month").distinct()
     last = months.agg(F.max("month")).first()[0]
 
-    own = members.join(revised, "page_id").groupBy("page_id", "page_title", "month").agg(F.max("revised").alias("own"))
-    titles = own.groupBy(F.col("page_title").alias("pl_title"), "month").agg(F.max("own").alias("linked"))
+    dated = revision.join(F.broadcast(days), "stamp")
+    own = members.join(dated, "page_id").groupBy("page_id", "page_title", "month").agg(F.max("revised").alias("own"))
+    titles = (
+        own.groupBy(F.col("page_title").alias("pl_title"), "month")
+        .agg(F.max("own").alias("newest"))
+        .groupBy("pl_title")
+        .agg(F.collect_list("newest").alias("linked"))
+    )
     links = tables.pagelinks.select(F.col("pl_from").alias("page_id"), "pl_title").join(
         members.select("page_id"), "page_id", "left_semi"
     )
-    linked = links.join(titles, "pl_title").groupBy("page_id", "month").agg(F.max("linked").alias("linked"))
+    linked = links.join(titles, "pl_title").select("page_id", F.lit(None).cast("date").alias("own"), "linked")
+    dates = own.select("page_id", "own", F.lit(None).cast("array<date>").alias("linked")).unionByName(linked)
 
     so_far = Window.partitionBy("page_id").orderBy("month")
     spans = (
-        own.select("page_id", "month", "own", F.lit(None).cast("date").alias("linked"))
-        .unionByName(linked.select("page_id", "month", F.lit(None).cast("date").alias("own"), "linked"))
-        .groupBy("page_id", "month")
+        spread(dates, "page_id")
+        .select("page_id", "own", F.explode_outer("linked").alias("linked"))
+        .groupBy("page_id", _month(F.coalesce("own", "linked")).alias("month"))
         .agg(F.max("own").alias("own"), F.max("linked").alias("linked"))
         .select(
             "page_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linklag.operators.outdatedness import analyse
+from linklag.plans import report
 from linklag.sources.tables import Tables
 
 
@@ -26,3 +27,10 @@ def test_top_categories_are_broadcast_and_scans_pruned(spark, sf001):
     explained = df._jdf.queryExecution().executedPlan().toString()
     # The categorylinks scan reads only the two columns the join needs.
     assert "ReadSchema: struct<cl_from:bigint,cl_to:string>" in explained
+
+
+def test_months_of_linked_titles_are_unpacked_where_the_links_of_a_page_are_together(spark, sf0001):
+    """The most linked title would otherwise have a row for each link and month in one task."""
+    plan = plan_text(report.category_lag_history(spark, sf0001))
+    unpacked = plan.index("explode(linked")
+    assert "REPARTITION_BY_NUM" in plan[unpacked : plan.index("Union", unpacked)]
