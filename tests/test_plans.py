@@ -34,3 +34,9 @@ def test_months_of_linked_titles_are_unpacked_where_the_links_of_a_page_are_toge
     plan = plan_text(report.category_lag_history(spark, sf0001))
     unpacked = plan.index("explode(linked")
     assert "REPARTITION_BY_NUM" in plan[unpacked : plan.index("Union", unpacked)]
+
+
+def test_links_are_not_sorted_to_find_gaps(spark, sf0001):
+    """Both joins keep pages or titles in memory, never links, also when no side is small enough to broadcast."""
+    plan = plan_text(analyse(Tables(spark, sf0001)).page_outdatedness)
+    assert plan.count("ShuffledHashJoin") == 2
