@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from linklag.operators import diffs, quality
+from linklag.operators import diffs, links, quality
 
 LINKS = "pl_from bigint, pl_namespace bigint, pl_title string, pl_from_namespace bigint"
 
@@ -24,3 +24,10 @@ def test_memberships_are_compared_in_every_partition(spark):
     found = diffs.membership_diff(old, new)
     assert found.rdd.getNumPartitions() == _partitions(spark)
     assert sorted(map(tuple, found.collect())) == [(1, "A", "removed"), (3, "C", "added")]
+
+
+def test_copies_of_links_are_removed_in_every_partition(spark):
+    rows = spark.createDataFrame([(i % 50, 0, "A", i // 50) for i in range(80)], LINKS)
+    found = links.distinct_links(rows)
+    assert found.rdd.getNumPartitions() == _partitions(spark)
+    assert sorted((r.pl_from, r.pl_from_namespace) for r in found.collect()) == [(i, 0) for i in range(50)]
